@@ -63,3 +63,50 @@ def run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable in the executors' Python workers.
+
+    Arrow UDFs refer to the package's modules, so executors must be able to import it. When it
+    is not installed there, this zips the package once per Spark application into the shared
+    work folder and adds it with ``addPyFile``.
+    """
+    import hashlib
+    import zipfile
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    files = []
+    for folder, _, names in os.walk(package_dir):
+        for name in sorted(names):
+            if name.endswith(".py") or name.endswith(".sql"):
+                files.append(os.path.join(folder, name))
+    digest = hashlib.sha1()
+    for path in sorted(files):
+        with open(path, "rb") as fh:
+            digest.update(path.encode() + fh.read())
+    root = work_root(spark)
+    if "://" in root:
+        # A cluster file system: the package is expected to be installed on the executors or
+        # passed with --py-files.
+        return
+    target = os.path.join(root, "_lib", f"tripflow-{digest.hexdigest()[:16]}.zip")
+    if not os.path.exists(target):
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        partial = f"{target}.{uuid.uuid4().hex}.part"
+        with zipfile.ZipFile(partial, "w", zipfile.ZIP_DEFLATED) as zf:
+            base = os.path.dirname(package_dir)
+            for path in files:
+                zf.write(path, os.path.relpath(path, base))
+        os.replace(partial, target)
+    sc.addPyFile(target)
+    _SHIPPED.add(id(sc))
