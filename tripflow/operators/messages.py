@@ -77,6 +77,14 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
     raise TypeError(f"no Arrow type for {dt.simpleString()}")
 
 
+def _nullable(dt: T.DataType) -> T.DataType:
+    if isinstance(dt, T.StructType):
+        return T.StructType([T.StructField(f.name, _nullable(f.dataType), True) for f in dt.fields])
+    if isinstance(dt, T.ArrayType):
+        return T.ArrayType(_nullable(dt.elementType), True)
+    return dt
+
+
 def avro_decoder(writers: dict[int, str], reader: T.StructType):
     """An Arrow UDF ``(schema_id, body) -> struct<reader fields..., _ok>``.
 
@@ -85,6 +93,7 @@ def avro_decoder(writers: dict[int, str], reader: T.StructType):
     exactly one complete record.
     """
     ship_package()
+    reader = _nullable(reader)
     nodes = {int(k): avro.parse_schema(v) for k, v in writers.items()}
     names = [f.name for f in reader.fields]
     out_type = T.StructType(list(reader.fields) + [T.StructField("_ok", T.BooleanType(), False)])
@@ -153,6 +162,7 @@ def decode_values(
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
+    reader = _nullable(reader)
     status = with_decode_status(messages, writers, reader, column)
     cols = list(keep) + [f.name for f in reader.fields]
     if on_error == "null_row":
