@@ -40,14 +40,15 @@ def is_blank(line: Column) -> Column:
 
 def parse_int(field: Column) -> Column:
     """A 32-bit int from optional sign and digits, white space around ignored; else null."""
+    # The pattern needs a digit, so an empty capture means no match.
     token = F.regexp_extract(field, _INTEGER, 1)
-    return F.when(field.rlike(_INTEGER), token.try_cast("int"))
+    return F.when(token != "", token.try_cast("int"))
 
 
 def parse_float(field: Column) -> Column:
     """The nearest 32-bit float to a decimal number (optional exponent); else null."""
     token = F.regexp_extract(field, _FLOAT, 1)
-    return F.when(field.rlike(_FLOAT), token.try_cast("float"))
+    return F.when(token != "", token.try_cast("float"))
 
 
 def parse_time(field: Column, zone: str = "UTC") -> Column:
@@ -56,11 +57,10 @@ def parse_time(field: Column, zone: str = "UTC") -> Column:
     The parts must form a real calendar time: month 1-12, a day of that month, hour 0-23,
     minute and second 0-59.
     """
+    parts = F.when(field.rlike(_TIME), F.regexp_extract_all(field, F.lit("[0-9]+"), F.lit(0)))
+
     def part(i: int) -> Column:
-        return F.regexp_extract(field, _TIME, i).try_cast("int")
+        return F.get(parts, i).cast("int")
 
-    ok = field.rlike(_TIME) & (part(4) <= 23) & (part(5) <= 59) & (part(6) <= 59)
-    return F.when(
-        ok,
-        F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5), part(6), F.lit(zone)),
-    )
+    ok = (part(3) <= 23) & (part(4) <= 59) & (part(5) <= 59)
+    return F.when(ok, F.try_make_timestamp(part(0), part(1), part(2), part(3), part(4), part(5), F.lit(zone)))

@@ -55,7 +55,12 @@ def classify_lines(lines: DataFrame, source_tz: str = "UTC") -> DataFrame:
         pair = F.struct(F.lit(_REASON[type(dtype)]).alias("reason"), F.lit(name).alias("field"))
         failure = F.when(cond, pair) if failure is None else failure.when(cond, pair)
     df = df.withColumn("_v", _verdict(failure))
-    return df.withColumns({"reason": F.col("_v.reason"), "field": F.col("_v.field")}).drop("_f", "_v")
+    # The row leaves through a one-row generator. Filters on the verdict then stay above it:
+    # pushed below, they would inline the split and every parse into the filter condition and
+    # evaluate them again for each reference.
+    keep = [c for c in df.columns if c not in ("_f", "_v")]
+    row = F.struct(*[F.col(c) for c in keep], F.col("_v.reason").alias("reason"), F.col("_v.field").alias("field"))
+    return df.select(F.inline(F.array(row)))
 
 
 def _verdict(field_failure: Column) -> Column:

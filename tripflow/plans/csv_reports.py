@@ -5,22 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators import analytics, ride_lines
-from tripflow.sources.tables import LINES, read_table
+from tripflow.sources.tables import LINES, read_table, spread
+
+
+def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, LINES))
 
 
 def classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ride_lines.classify_lines(read_table(spark, data_dir, LINES))
+    return ride_lines.classify_lines(lines(spark, data_dir))
 
 
 def ride_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rides of every valid data line, keyed by line_id; invalid lines are quarantined."""
-    rides, _ = ride_lines.type_lines(read_table(spark, data_dir, LINES), on_error="reject")
+    rides, _ = ride_lines.type_lines(lines(spark, data_dir), on_error="reject")
     return rides
 
 
 def ride_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine: invalid data lines with the first reason found."""
-    _, rejects = ride_lines.type_lines(read_table(spark, data_dir, LINES), on_error="reject")
+    _, rejects = ride_lines.type_lines(lines(spark, data_dir), on_error="reject")
     return rejects
 
 

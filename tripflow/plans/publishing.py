@@ -24,7 +24,7 @@ from tripflow.schemas import (
 )
 from tripflow.session import run_dir, work_root
 from tripflow.sources import fs
-from tripflow.sources.tables import LINES, REGISTRY, RIDES, read_table
+from tripflow.sources.tables import LINES, REGISTRY, RIDES, read_table, spread
 from tripflow.sources.topics import TopicTable
 
 RIDE_VALUE_SCHEMA_ID = 12
@@ -66,14 +66,14 @@ def complete_rides(rides: DataFrame) -> DataFrame:
 def ride_key_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The framed message key of every ride with a vendor id, under the latest key schema."""
     key_id, key_schema = registry.latest_schema(_registry(spark, data_dir), key_subject(RIDE_TOPIC))
-    rides = read_table(spark, data_dir, RIDES).where(F.col("vendor_id").isNotNull()).select("vendor_id")
+    rides = spread(read_table(spark, data_dir, RIDES)).where(F.col("vendor_id").isNotNull()).select("vendor_id")
     return encode_keys(rides, key_id, key_schema)
 
 
 def ride_value_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete ride with its framed Avro value under ride value schema 12."""
     schema = schema_by_id(_registry(spark, data_dir), RIDE_VALUE_SCHEMA_ID)
-    rides = complete_rides(read_table(spark, data_dir, RIDES))
+    rides = complete_rides(spread(read_table(spark, data_dir, RIDES)))
     return messages.encode_values(rides, RIDE_VALUE_SCHEMA_ID, schema, RIDE_COLUMNS)
 
 
@@ -169,7 +169,7 @@ def ride_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "ride-publish")
     topic = TopicTable(spark, out, RIDE_TOPIC, partitions=RIDE_TOPIC_PARTITIONS)
     publish_rides(
-        spark, read_table(spark, data_dir, LINES), _registry(spark, data_dir), topic,
+        spark, spread(read_table(spark, data_dir, LINES)), _registry(spark, data_dir), topic,
         quarantine_path=f"{out}/quarantine", on_error="reject",
     )
     return topic.read()
@@ -214,8 +214,8 @@ def fs_token() -> str:
 
 def ride_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the four result topics from the ride topic; one row per topic with its count."""
-    from tripflow.plans.topic_reports import topic, value_schemas
+    from tripflow.plans.topic_reports import topic_to_decode, value_schemas
 
     root = f"{work_root(spark)}/backfill-topics"
-    written = backfill(spark, topic(spark, data_dir), value_schemas(spark, data_dir), root)
+    written = backfill(spark, topic_to_decode(spark, data_dir), value_schemas(spark, data_dir), root)
     return spark.createDataFrame(sorted(written.items()), "topic string, messages long")

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tripflow.operators import analytics, messages, registry
 from tripflow.schemas import POSITION_COLUMNS, RIDE_COLUMNS, RIDE_TOPIC, key_subject, value_subject
-from tripflow.sources.tables import MESSAGES, REGISTRY, read_table
+from tripflow.sources.tables import MESSAGES, REGISTRY, read_table, spread
 
 KEY_READER = T.StructType([T.StructField("vendor_id", T.IntegerType(), True)])
 
@@ -22,6 +22,11 @@ def topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, MESSAGES)
 
 
+def topic_to_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic for the Avro codec, spread over every core when it has few splits."""
+    return spread(topic(spark, data_dir))
+
+
 def value_schemas(spark: SparkSession, data_dir: str) -> dict[int, str]:
     return registry.bind_schemas(read_table(spark, data_dir, REGISTRY), value_subject(RIDE_TOPIC))
 
@@ -39,13 +44,13 @@ def frame_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ride_topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ride row per message; undecodable messages give a row of nulls."""
-    return messages.decode_values(topic(spark, data_dir), value_schemas(spark, data_dir))
+    return messages.decode_values(topic_to_decode(spark, data_dir), value_schemas(spark, data_dir))
 
 
 def ride_topic_decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that cannot be decoded, with the first failing check as the reason."""
     _, rejects = messages.decode_values(
-        topic(spark, data_dir), value_schemas(spark, data_dir), on_error="reject", keep=POSITION_COLUMNS
+        topic_to_decode(spark, data_dir), value_schemas(spark, data_dir), on_error="reject", keep=POSITION_COLUMNS
     )
     return rejects
 
@@ -69,16 +74,16 @@ def consume_rides(msgs: DataFrame, values: dict[int, str], keys: dict[int, str])
 
 def ride_topic_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ride topic as a table of keyed, typed rides; null and undecodable values skipped."""
-    return consume_rides(topic(spark, data_dir), value_schemas(spark, data_dir), key_schemas(spark, data_dir))
+    return consume_rides(topic_to_decode(spark, data_dir), value_schemas(spark, data_dir), key_schemas(spark, data_dir))
 
 
 def ride_topic_decode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message counts per schema id and decode outcome."""
-    return messages.decode_audit(topic(spark, data_dir), value_schemas(spark, data_dir))
+    return messages.decode_audit(topic_to_decode(spark, data_dir), value_schemas(spark, data_dir))
 
 
 def decoded_rides(spark: SparkSession, data_dir: str, valid_only: bool) -> DataFrame:
-    msgs = topic(spark, data_dir)
+    msgs = topic_to_decode(spark, data_dir)
     values = value_schemas(spark, data_dir)
     if valid_only:
         good, _ = messages.decode_values(msgs, values, on_error="reject")

@@ -39,6 +39,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select(*[f.name for f in schema.fields]) if schema is not None else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread CPU-heavy per-row work over every core when the scan yields fewer splits.
+
+    Large inputs come in many splits and are left as they are, with no shuffle; a table of one
+    or a few row groups would otherwise be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
