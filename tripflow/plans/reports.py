@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators import analytics
+from tripflow.schemas import RIDE_COLUMNS
 from tripflow.sources.tables import RIDES, read_table
 
 SLIDE = "15 minutes"
@@ -74,6 +75,8 @@ def _tumbling_sql(col: str, seconds: int) -> str:
     return f"to_timestamp(floor(epoch_us({col}) / {seconds * 1_000_000}.0) * {seconds})"
 
 
+COMPLETE_RIDES_SQL = "SELECT * FROM trip_records WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in RIDE_COLUMNS)
+
 TRIP_DURATION_SQL = f"SELECT *, {_DURATION_SQL} AS trip_duration_in_sec FROM trip_records"
 
 ROUTE_STATS_SQL = f"""
@@ -101,7 +104,9 @@ FROM (SELECT {_tumbling_sql('tpep_dropoff_datetime', 1800)} AS ws, do_location_i
 GROUP BY ws, do_location_id
 """
 
-ROUTE_WINDOW_STATS_SQL = f"""
+def route_window_stats_sql(source: str) -> str:
+    """DuckDB: the flagship result over any relation with the ride columns."""
+    return f"""
 SELECT struct_pack("start" := ws, "end" := ws + INTERVAL 30 MINUTE) AS window,
        pu_location_id, do_location_id,
        CAST(avg(d) AS FLOAT) AS avg_window_trip_duration_in_sec,
@@ -109,10 +114,13 @@ SELECT struct_pack("start" := ws, "end" := ws + INTERVAL 30 MINUTE) AS window,
        count(*) AS window_trip_count
 FROM (SELECT {_tumbling_sql('tpep_dropoff_datetime', 1800)} AS ws, pu_location_id, do_location_id,
              {_DURATION_SQL} AS d, total_amount
-      FROM trip_records WHERE tpep_dropoff_datetime IS NOT NULL)
+      FROM {source} WHERE tpep_dropoff_datetime IS NOT NULL)
 GROUP BY ws, pu_location_id, do_location_id
 """
 
+
+ROUTE_WINDOW_STATS_SQL = route_window_stats_sql("trip_records")
+
 # Sliding windows of 30 minutes every 15: a time t lies in the windows starting at its
 # 15-minute floor and 15 minutes before that.
 def _sliding_sql(col: str) -> str:
