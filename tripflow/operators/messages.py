@@ -111,7 +111,9 @@ def avro_decoder(writers: dict[int, str], reader: T.StructType):
         children.append(keep)
         return pa.StructArray.from_arrays(children, fields=arrow_fields + [pa.field("_ok", pa.bool_())])
 
-    return decode
+    # Declared nondeterministic so that the optimizer never copies the call into a pushed-down
+    # filter: each body is decoded exactly once.
+    return decode.asNondeterministic()
 
 
 def avro_encoder(schema: str, columns: T.StructType):
@@ -123,7 +125,7 @@ def avro_encoder(schema: str, columns: T.StructType):
     def encode(record: pa.Array) -> pa.Array:
         return avro.encode_batch(record, node)
 
-    return encode
+    return encode.asNondeterministic()
 
 
 def with_decode_status(
