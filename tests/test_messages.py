@@ -172,3 +172,18 @@ SQL = [
 @pytest.mark.parametrize("name,job,sql", SQL, ids=[s[0] for s in SQL])
 def test_topic_reports_match_duckdb(spark, folder, name, job, sql):
     assert_same(job(spark, folder).toArrow(), duckdb_result(folder, sql))
+
+
+def test_arrival_lateness_against_a_direct_count(spark, sf_mid):
+    got = {(r.vendor_id, r.store_and_fwd_flag): r for r in tr.arrival_lateness(spark, sf_mid).collect()}
+    rides = tr.ride_topic_consume(spark, sf_mid).select("vendor_id", "store_and_fwd_flag", "timestamp",
+                                                         "tpep_dropoff_datetime").toPandas()
+    late = ((rides.timestamp - rides.tpep_dropoff_datetime).dt.total_seconds()).apply(lambda s: int(s // 1))
+    rides = rides.assign(late=late)
+    for key, grp in rides.groupby(["vendor_id", "store_and_fwd_flag"]):
+        row = got[key]
+        assert row.rides == len(grp) and row.max_lateness_sec == grp.late.max()
+        assert row.future_rides == int((grp.late < -86_400).sum())
+        ordered = sorted(grp.late)
+        rank = ordered.index(row.p50_lateness_sec)
+        assert abs(rank - len(ordered) / 2) <= len(ordered) / 1000 + 1 or ordered[len(ordered) // 2] == row.p50_lateness_sec

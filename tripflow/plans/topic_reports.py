@@ -130,3 +130,34 @@ SELECT subject, arg_max(schema_id, version) AS schema_id, max(version) AS versio
        arg_max(schema, version) AS schema
 FROM schema_versions GROUP BY subject
 """
+
+
+LATENESS_ACCURACY = 10_000
+
+
+def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late valid rides reach the topic, per vendor and meter-held flag.
+
+    Lateness is the message time minus the drop-off time in whole seconds. The quantiles come
+    from Spark's mergeable quantile sketch, so no group is gathered in one task. Rides stamped
+    more than a day after their message are counted apart: their clocks are wrong, and one of
+    them is enough to move an event-time watermark past all real rides.
+    """
+    rides = consume_rides(topic_to_decode(spark, data_dir), value_schemas(spark, data_dir), key_schemas(spark, data_dir))
+    late = (F.unix_micros("timestamp") - F.unix_micros("tpep_dropoff_datetime")) / F.lit(1_000_000)
+    rides = rides.withColumn("_late", F.floor(late).cast("long"))
+    q = F.percentile_approx("_late", [0.5, 0.99], LATENESS_ACCURACY)
+    return (
+        rides.groupBy("vendor_id", "store_and_fwd_flag")
+        .agg(
+            F.count(F.lit(1)).alias("rides"),
+            q.alias("_q"),
+            F.max("_late").alias("max_lateness_sec"),
+            F.count_if(F.col("_late") < -86_400).alias("future_rides"),
+        )
+        .select(
+            "vendor_id", "store_and_fwd_flag", "rides",
+            F.col("_q")[0].alias("p50_lateness_sec"), F.col("_q")[1].alias("p99_lateness_sec"),
+            "max_lateness_sec", "future_rides",
+        )
+    )
