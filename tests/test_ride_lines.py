@@ -122,3 +122,19 @@ def test_odd_lines(spark):
     with pytest.raises(ride_lines.InvalidLinesError):
         ride_lines.type_lines(lines, on_error="fail")
     assert ride_lines.type_lines(lines.where("line_id in (1, 2, 3, 4, 7)")).count() == 3
+
+
+def test_export_files_read_back_as_lines(spark, sf_small, scratch):
+    from tripflow.sources.csv_files import read_export_lines
+
+    rows = pq.read_table(f"{sf_small}/ride_lines.parquet").to_pylist()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r["file_name"], []).append(r)
+    for name, lines in by_file.items():
+        with open(f"{scratch}/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write("\r\n".join(r["line"] for r in sorted(lines, key=lambda r: r["line_no"])) + "\r\n")
+    got = sorted((r.file_name, r.line_no, r.line) for r in read_export_lines(spark, scratch).collect())
+    assert got == sorted((r["file_name"], r["line_no"], r["line"]) for r in rows)
+    typed, _ = ride_lines.type_lines(read_export_lines(spark, scratch), on_error="reject")
+    assert typed.count() == csv_reports.ride_csv_ingest(spark, sf_small).count()

@@ -145,23 +145,36 @@ def publish_rides(
 ) -> dict:
     """The producer job: validate lines, key and frame each ride, append them to the topic.
 
-    Every line is checked before anything is written. Under ``fail`` one invalid line stops the
-    load and nothing is written; under ``reject`` invalid lines go to ``quarantine_path`` with
-    their reason. Returns the topic commit, with the messages written per partition.
+    The lines are typed once into a staging table next to the topic; validation, quarantine and
+    publishing read it. Every line is checked before anything is written. Under ``fail`` one
+    invalid line stops the load and nothing is written; under ``reject`` invalid lines go to
+    ``quarantine_path`` with their reason. Returns the topic commit, with the messages written
+    per partition.
     """
+    if on_error not in ride_lines.ON_ERROR:
+        raise ValueError(f"on_error must be one of {ride_lines.ON_ERROR}")
+    if on_error == "reject" and quarantine_path is None:
+        raise ValueError("the reject policy needs a quarantine path")
     key_id, key_schema = registry.latest_schema(registry_df, key_subject(RIDE_TOPIC))
     value_schema = schema_by_id(registry_df, RIDE_VALUE_SCHEMA_ID)
-    if on_error == "reject":
-        rides, rejects = ride_lines.type_lines(lines, on_error="reject")
-        if quarantine_path is None:
-            raise ValueError("the reject policy needs a quarantine path")
-        rejects.write.mode("append").parquet(quarantine_path)
-    else:
-        rides = ride_lines.type_lines(lines, on_error="fail")
-    framed = encode_keys(
-        messages.encode_values(rides, RIDE_VALUE_SCHEMA_ID, value_schema, RIDE_COLUMNS), key_id, key_schema
-    )
-    return topic.append(framed, append_id=append_id)
+    staging = f"{topic.path}/_staging/{fs_token()}"
+    ride_lines.classify_lines(lines).write.parquet(staging)
+    try:
+        classified = spark.read.parquet(staging)
+        if on_error == "fail":
+            failed = ride_lines.validate_files(classified).where(~F.col("passed")).limit(20).collect()
+            if failed:
+                names = ", ".join(f"{r.file_name} ({r.invalid_lines} invalid)" for r in failed)
+                raise ride_lines.InvalidLinesError(f"invalid lines in: {names}")
+        else:
+            ride_lines.rejected_lines(classified).write.mode("append").parquet(quarantine_path)
+        rides = ride_lines.valid_rides(classified)
+        framed = encode_keys(
+            messages.encode_values(rides, RIDE_VALUE_SCHEMA_ID, value_schema, RIDE_COLUMNS), key_id, key_schema
+        )
+        return topic.append(framed, append_id=append_id)
+    finally:
+        fs.remove_own(spark, staging)
 
 
 def ride_publish(spark: SparkSession, data_dir: str) -> DataFrame:

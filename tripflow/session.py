@@ -11,22 +11,31 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "tripflow",
     shuffle_partitions: int | None = None,
+    rocksdb_state: bool = False,
+    display_zone: str = "UTC",
     **conf: str,
 ) -> SparkSession:
-    """A session with the settings the jobs assume: UTC session time, AQE, UI off.
+    """A session with the settings the jobs assume: AQE with skew handling, UI off.
 
     ``shuffle_partitions`` should follow the data size (about 128-256 MB of shuffle data per
-    partition); AQE coalesces small ones at run time.
+    partition); AQE coalesces small ones at run time. Streaming aggregates keep that number of
+    state partitions for the life of their checkpoint, so set it before their first start.
+    ``rocksdb_state`` keeps streaming state in RocksDB on local disk instead of the JVM heap,
+    for large running aggregates. ``display_zone`` is the session time zone, which only changes
+    how timestamps are shown: durations and windows do not depend on it.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = {
-        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.session.timeZone": display_zone,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -34,6 +43,8 @@ def build_session(
     }
     if shuffle_partitions is not None:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if rocksdb_state:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
     settings.update(conf)
     for key, value in settings.items():
         builder = builder.config(key, value)

@@ -60,3 +60,10 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     finally:
         stream.close()
     return bytes(data).decode("utf-8")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job created earlier in the same run."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
