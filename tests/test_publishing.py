@@ -75,3 +75,16 @@ def test_backfill_replaces_and_counts(spark, sf_mid, scratch):
     assert first["trip_stats"] == topic_reports.topic_route_stats(spark, sf_mid).count()
     table = TopicTable(spark, scratch, "trip_stats_window")
     assert table.read().count() == first["trip_stats_window"]
+
+
+def test_keyed_result_messages(spark, sf_small):
+    from tripflow.functions.avro import parse_schema
+    from tripflow.operators import messages
+    result = reports.route_stats(spark, sf_small)
+    msgs = pub.result_messages(result, "trip_stats", ["pu_location_id", "do_location_id"], key_schema_id=31)
+    keys = pub.result_key_schema(result, "trip_stats", ["pu_location_id", "do_location_id"])
+    assert parse_schema(keys).kind == "record"
+    back = messages.decode_values(msgs, {31: keys}, result.select("pu_location_id", "do_location_id").schema,
+                                  column="key")
+    want = result.select("pu_location_id", "do_location_id")
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0

@@ -95,6 +95,27 @@ def encode_result(result: DataFrame, topic: str, schema_id: int | None = None) -
     return messages.encode_values(result, schema_id, result_schema(result, topic), list(result.columns))
 
 
+def result_key_schema(result: DataFrame, topic: str, key_columns: list[str]) -> str:
+    """The Avro schema of a result's message key: the key columns as a record."""
+    fields = T.StructType([result.schema[c] for c in key_columns])
+    return avro_schema_for(fields, f"{topic}_key", RESULT_NAMESPACE)
+
+
+def result_messages(result: DataFrame, topic: str, key_columns: list[str] | None = None,
+                    key_schema_id: int | None = None) -> DataFrame:
+    """``key`` and ``value`` messages of a result. Unkeyed by default; with ``key_columns``
+    each message is keyed by its result key (framed under ``key_schema_id``), so that a
+    compacted topic keeps only the newest version of each row."""
+    framed = encode_result(result, topic)
+    if not key_columns:
+        return framed.select(F.lit(None).cast("binary").alias("key"), "value")
+    if key_schema_id is None:
+        raise ValueError("keyed results need a key schema id")
+    key_schema = result_key_schema(result, topic, key_columns)
+    keyed = messages.encode_values(framed, key_schema_id, key_schema, key_columns, out="key")
+    return keyed.select("key", "value")
+
+
 def decode_result(values: DataFrame, schema_id: int, schema: str, columns: T.StructType) -> DataFrame:
     """Result rows back from framed values; null values are skipped, undecodable ones dropped."""
     good, _ = messages.decode_values(values.where(F.col("value").isNotNull()), {schema_id: schema}, columns, on_error="reject")
@@ -214,7 +235,7 @@ def backfill(spark: SparkSession, msgs: DataFrame, values: dict[int, str], root:
     for name, result in results.items():
         table = TopicTable(spark, root, name)
         gen = table.new_generation()
-        commit = table.append(encode_result(result, name).select(F.lit(None).cast("binary").alias("key"), "value"), generation=gen)
+        commit = table.append(result_messages(result, name), generation=gen)
         written[name] = commit["end"] - commit["start"]
     return written
 

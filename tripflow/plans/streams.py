@@ -15,11 +15,10 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.operators import analytics, messages, ride_lines
-from tripflow.plans.publishing import RESULT_SCHEMA_IDS, decode_result, encode_result, register_result_schemas, result_schema
+from tripflow.plans.publishing import register_result_schemas, result_messages
 from tripflow.plans.topic_reports import value_schemas
 from tripflow.schemas import (
     DROPOFF,
@@ -31,12 +30,12 @@ from tripflow.schemas import (
     ROUTE_STATS_TOPIC,
     ROUTE_WINDOW_STATS_TOPIC,
 )
-from tripflow.session import run_dir, work_root
+from tripflow.session import run_dir
 from tripflow.sources.tables import LINES, MESSAGES, RIDES, stream_parquet, stream_table, table_path
 from tripflow.sources.topics import TopicTable
 from tripflow.streaming import runner
 from tripflow.streaming.late import LateRideReporter
-from tripflow.streaming.sinks import EpochTable, to_console
+from tripflow.streaming.sinks import EpochTable
 
 SLIDE = "15 minutes"
 Aggregate = Callable[[DataFrame], DataFrame]
@@ -252,11 +251,13 @@ def ride_csv_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 class ResultPublisher:
     """``foreachBatch`` function framing each complete snapshot and appending it to a topic."""
 
-    def __init__(self, topic: TopicTable):
+    def __init__(self, topic: TopicTable, key_columns: list[str] | None = None, key_schema_id: int | None = None):
         self.topic = topic
+        self.key_columns = key_columns
+        self.key_schema_id = key_schema_id
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        framed = encode_result(batch, self.topic.topic).select(F.lit(None).cast("binary").alias("key"), "value")
+        framed = result_messages(batch, self.topic.topic, self.key_columns, self.key_schema_id)
         self.topic.append(framed, append_id=epoch)
 
     def last_trigger(self) -> DataFrame:

@@ -193,5 +193,16 @@ def write_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None
     ).option("topic", topic).save()
 
 
+def stream_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str,
+                    output_mode: str = "complete", processing_time: str = "1 second"):
+    """Stream ``key`` and ``value`` to a Kafka topic, checkpointed (needs the Kafka connector)."""
+    return (
+        messages.select("key", "value").writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)
+        .option("checkpointLocation", checkpoint).outputMode(output_mode)
+        .trigger(processingTime=processing_time).start()
+    )
+
+
 def empty_envelope(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], T.StructType(ENVELOPE_SCHEMA.fields))
