@@ -142,7 +142,7 @@ def resumed_result(spark: SparkSession, source_path: str, schema: T.StructType,
     checkpoint = f"{run}/checkpoint"
     first = runner.to_table(aggregate(stream_parquet(spark, source_path, schema, max_files_per_trigger=1)), table,
                             checkpoint, "complete", available_now=False, processing_time="0 seconds")
-    runner.run_batches(first, first_batches, done=lambda: len(table.commits()) >= first_batches)
+    runner.run_batches(first, first_batches, done=lambda: len(table.epochs()) >= first_batches)
     second = runner.to_table(aggregate(stream_parquet(spark, source_path, schema, max_files_per_trigger=1)), table,
                              checkpoint, "complete")
     runner.await_all(spark, [second])
@@ -262,10 +262,8 @@ class ResultPublisher:
 
     def last_trigger(self) -> DataFrame:
         """The messages of the last committed trigger: the current result table."""
-        commits = self.topic._commits(self.topic.generation())
-        spark = self.topic.spark
-        last = commits[max(commits)]["path"]
-        return spark.read.parquet(last).select("topic", "key", "value")
+        last = self.topic.last_commit()
+        return self.topic.spark.read.parquet(last["path"]).select("topic", "key", "value")
 
 
 def publish_result(spark: SparkSession, rides: DataFrame, aggregate: Aggregate, topic_name: str, root: str,

@@ -58,16 +58,28 @@ class TopicTable:
         fs.write_text(self.spark, f"{self.path}/_generations/{name}", name)
         return name
 
+    def _commit_folder(self, generation: str) -> str:
+        return f"{self.path}/{generation}/_commits"
+
+    def _commit_ids(self, generation: str) -> list[int]:
+        return sorted(int(n) for n in fs.list_names(self.spark, self._commit_folder(generation)) if not n.endswith(".tmp"))
+
+    def _commit(self, generation: str, append_id: int) -> dict | None:
+        text = fs.read_text(self.spark, f"{self._commit_folder(generation)}/{append_id:012d}")
+        if text is None:
+            return None
+        commit = json.loads(text)
+        commit["partitions"] = {int(p): n for p, n in commit["partitions"].items()}
+        return commit
+
     def _commits(self, generation: str) -> dict[int, dict]:
-        folder = f"{self.path}/{generation}/_commits"
-        out = {}
-        for name in fs.list_names(self.spark, folder):
-            if name.endswith(".tmp"):
-                continue
-            commit = json.loads(fs.read_text(self.spark, f"{folder}/{name}"))
-            commit["partitions"] = {int(p): n for p, n in commit["partitions"].items()}
-            out[int(name)] = commit
-        return out
+        return {i: self._commit(generation, i) for i in self._commit_ids(generation)}
+
+    def last_commit(self, generation: str | None = None) -> dict | None:
+        """The newest committed append; it records the log's end offset."""
+        gen = generation or self.generation()
+        ids = self._commit_ids(gen)
+        return self._commit(gen, ids[-1]) if ids else None
 
     # Writing -----------------------------------------------------------------------------------
 
@@ -78,12 +90,15 @@ class TopicTable:
         that is already committed is not written again, which makes stream retries idempotent.
         """
         gen = generation or self.generation()
-        commits = self._commits(gen)
+        if append_id is not None:
+            done = self._commit(gen, append_id)
+            if done is not None:
+                return done
+        # Only the newest commit is read: it holds the log's end offset.
+        last = self.last_commit(gen)
         if append_id is None:
-            append_id = max(commits, default=-1) + 1
-        if append_id in commits:
-            return commits[append_id]
-        base = max((c["end"] for c in commits.values()), default=0)
+            append_id = 0 if last is None else last["append_id"] + 1
+        base = 0 if last is None else last["end"]
         staged = messages.select("key", "value").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             commit = self._write(staged, gen, append_id, base)
@@ -126,8 +141,8 @@ class TopicTable:
             for r in written.groupBy("partition").agg(F.count(F.lit(1)).alias("n")).collect()
         }
         commit = {"append_id": append_id, "start": base, "end": total, "path": attempt, "partitions": per_partition}
-        if not fs.write_text(self.spark, f"{self.path}/{gen}/_commits/{append_id:012d}", json.dumps(commit)):
-            return self._commits(gen)[append_id]
+        if not fs.write_text(self.spark, f"{self._commit_folder(gen)}/{append_id:012d}", json.dumps(commit)):
+            return self._commit(gen, append_id)
         return commit
 
     # Reading -----------------------------------------------------------------------------------

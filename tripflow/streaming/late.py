@@ -37,16 +37,14 @@ class LateRideReporter:
         self.lateness_s = _seconds(lateness)
         self.rows = EpochTable(spark, f"{self.path}/late")
 
-    def _watermark(self, epoch: int) -> int | None:
+    def _max_before(self, epoch: int) -> int | None:
+        """Greatest event time of all batches before ``epoch``: each marker holds the running
+        maximum, so only the newest marker before ``epoch`` is read."""
         folder = f"{self.path}/_max_event"
-        best = None
-        for name in fs.list_names(self.spark, folder):
-            if name.endswith(".tmp") or int(name) >= epoch:
-                continue
-            value = json.loads(fs.read_text(self.spark, f"{folder}/{name}"))["max_event_us"]
-            if value is not None and (best is None or value > best):
-                best = value
-        return None if best is None else best - self.lateness_s * 1_000_000
+        earlier = sorted(int(n) for n in fs.list_names(self.spark, folder) if not n.endswith(".tmp") and int(n) < epoch)
+        if not earlier:
+            return None
+        return json.loads(fs.read_text(self.spark, f"{folder}/{earlier[-1]:012d}"))["running_max_us"]
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         marker = f"{self.path}/_max_event/{epoch:012d}"
@@ -54,7 +52,8 @@ class LateRideReporter:
             return
         staged = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            watermark = self._watermark(epoch)
+            running = self._max_before(epoch)
+            watermark = None if running is None else running - self.lateness_s * 1_000_000
             windowed = staged.where(F.col(self.time_col).isNotNull()).withColumn(
                 "window", event_window(self.time_col, self.size, self.slide)
             )
@@ -64,7 +63,9 @@ class LateRideReporter:
                 late = windowed.where(F.unix_micros(F.col("window.end")) <= F.lit(watermark))
             self.rows.write(late.withColumn("batch_watermark", F.timestamp_micros(F.lit(watermark).cast("long"))), epoch)
             top = staged.agg(F.max(F.unix_micros(F.col(self.time_col)))).first()[0]
-            fs.write_text(self.spark, marker, json.dumps({"max_event_us": top}))
+            if running is not None and (top is None or running > top):
+                top = running
+            fs.write_text(self.spark, marker, json.dumps({"running_max_us": top}))
         finally:
             staged.unpersist()
 

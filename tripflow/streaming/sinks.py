@@ -29,13 +29,16 @@ class EpochTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
+    def epochs(self) -> list[int]:
+        """Committed epochs, in order (a listing of marker names; no file is read)."""
+        names = fs.list_names(self.spark, f"{self.path}/_commits")
+        return sorted(int(n) for n in names if not n.endswith(".tmp"))
+
+    def _commit(self, epoch: int) -> dict:
+        return json.loads(fs.read_text(self.spark, f"{self.path}/_commits/{epoch:012d}"))
+
     def commits(self) -> dict[int, dict]:
-        folder = f"{self.path}/_commits"
-        out = {}
-        for name in fs.list_names(self.spark, folder):
-            if not name.endswith(".tmp"):
-                out[int(name)] = json.loads(fs.read_text(self.spark, f"{folder}/{name}"))
-        return out
+        return {e: self._commit(e) for e in self.epochs()}
 
     def write(self, batch: DataFrame, epoch: int) -> bool:
         """Write one micro-batch unless its epoch is committed; True if written now."""
@@ -55,10 +58,10 @@ class EpochTable:
 
     def latest(self) -> DataFrame:
         """The last committed batch: the whole result table of a complete-mode query."""
-        commits = self.commits()
-        if not commits:
+        epochs = self.epochs()
+        if not epochs:
             return self._empty()
-        return self._read([commits[max(commits)]["path"]])
+        return self._read([self._commit(epochs[-1])["path"]])
 
     def all(self, with_epoch: bool = False) -> DataFrame:
         """Every committed batch, optionally with its ``epoch``."""
