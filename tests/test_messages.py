@@ -187,3 +187,14 @@ def test_arrival_lateness_against_a_direct_count(spark, sf_mid):
         ordered = sorted(grp.late)
         rank = ordered.index(row.p50_lateness_sec)
         assert abs(rank - len(ordered) / 2) <= len(ordered) / 1000 + 1 or ordered[len(ordered) // 2] == row.p50_lateness_sec
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_each_body_is_decoded_once(spark, sf_small):
+    assert _plan(tr.ride_topic_decode(spark, sf_small)).count("ArrowEvalPython") == 1
+    assert _plan(tr.topic_route_window_stats(spark, sf_small)).count("ArrowEvalPython") == 1
+    scan = [line for line in _plan(tr.topic_route_window_stats(spark, sf_small)).splitlines() if "FileScan" in line]
+    assert scan and "ReadSchema: struct<value:binary>" in scan[0]

@@ -138,3 +138,11 @@ def test_export_files_read_back_as_lines(spark, sf_small, scratch):
     assert got == sorted((r["file_name"], r["line_no"], r["line"]) for r in rows)
     typed, _ = ride_lines.type_lines(read_export_lines(spark, scratch), on_error="reject")
     assert typed.count() == csv_reports.ride_csv_ingest(spark, sf_small).count()
+
+
+def test_each_line_is_split_once(spark, sf_small):
+    from tripflow.functions.csv_fields import FIELD_PATTERN
+
+    for df in (csv_reports.ride_csv_ingest(spark, sf_small), csv_reports.ride_csv_rejects(spark, sf_small)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count(FIELD_PATTERN) == 1
