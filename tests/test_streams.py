@@ -110,3 +110,35 @@ def test_landing_and_raw_rides(spark, sf_small):
     raw = streams.stream_raw_rides(spark, sf_small)
     decoded = topic_reports.ride_topic_decode(spark, sf_small)
     assert raw.exceptAll(decoded).count() == 0 and decoded.exceptAll(raw).count() == 0
+
+
+def test_reported_late_rides_are_what_spark_drops(spark, scratch):
+    import random
+
+    rng = random.Random(7)
+    # Made-up rides over one day, arriving in six batches; one in ten arrives hours late.
+    rides = []
+    for i in range(600):
+        minute = 60 + i * 2 + rng.randint(-5, 5)
+        if rng.random() < 0.1:
+            minute -= rng.randint(60, 300)
+        rides.append(_ride(max(minute, 0), pu=rng.randint(1, 3), do=rng.randint(1, 4)))
+    batches = [rides[k * 100:(k + 1) * 100] for k in range(6)]
+    src = _land_files(spark, f"{scratch}/in", batches)
+
+    def stream():
+        return stream_parquet(spark, src, RIDE_SCHEMA, max_files_per_trigger=1)
+
+    update = EpochTable(spark, f"{scratch}/update")
+    runner.run_to_end(spark, analytics.dropoff_counts(stream(), lateness="1 minute"), update, f"{scratch}/c1", "update")
+    kept = {(r.window.start, r.do_location_id): r.trip_dropoff_count
+            for r in update.latest_per_key(["window", "do_location_id"]).collect()}
+    reporter = LateRideReporter(spark, f"{scratch}/late", "tpep_dropoff_datetime", "30 minutes", None, "1 minute")
+    runner.await_all(spark, [runner.start(stream(), reporter, f"{scratch}/c2")])
+    late = {(r.window.start, r.do_location_id): r.n for r in
+            reporter.late_rides().groupBy("window", "do_location_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    everything = analytics.dropoff_counts(spark.createDataFrame(rides, RIDE_SCHEMA)).collect()
+    assert sum(late.values()) > 0
+    for r in everything:
+        key = (r.window.start, r.do_location_id)
+        assert r.trip_dropoff_count - late.get(key, 0) == kept.get(key, 0), key

@@ -1,10 +1,13 @@
 """Report the rides that a watermarked windowed aggregation drops as late.
 
 Spark counts rows dropped by the watermark but does not say which they are. This reporter
-applies the same rule to each micro-batch of the raw ride stream: the watermark in force for a
-batch is the greatest event time of all earlier batches minus the allowed lateness, and a ride
-is dropped from a window whose end is at or before that watermark. The greatest event time of
-each batch is kept in the batch's commit, so a restart recovers the watermark.
+applies Spark's rule to each micro-batch of the raw ride stream. The watermark after a batch is
+the greatest event time seen so far minus the allowed lateness; a stateful aggregation judges
+late input against the watermark of the batch before, so that a ride in batch N is dropped from
+its window when the window ends at or before (greatest event time of batches before N - 1)
+minus the lateness. Given the same trigger boundaries as the aggregation (for example one file
+per trigger), the report names exactly the rides the aggregation drops. The running greatest
+event time is kept in each batch's marker, so a restart recovers it.
 """
 
 from __future__ import annotations
@@ -29,7 +32,9 @@ def _seconds(interval: str) -> int:
 class LateRideReporter:
     """``foreachBatch`` function writing the late rides of each batch to an epoch table."""
 
-    def __init__(self, spark: SparkSession, path: str, time_col: str, size: str, slide: str | None, lateness: str):
+    def __init__(self, spark: SparkSession, path: str, time_col: str, size: str, slide: str | None, lateness: str,
+                 lag_batches: int = 1):
+        self.lag_batches = lag_batches
         self.spark = spark
         self.path = path.rstrip("/")
         self.time_col = time_col
@@ -53,7 +58,8 @@ class LateRideReporter:
         staged = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             running = self._max_before(epoch)
-            watermark = None if running is None else running - self.lateness_s * 1_000_000
+            judged = self._max_before(epoch - self.lag_batches) if self.lag_batches else running
+            watermark = None if judged is None else judged - self.lateness_s * 1_000_000
             windowed = staged.where(F.col(self.time_col).isNotNull()).withColumn(
                 "window", event_window(self.time_col, self.size, self.slide)
             )
