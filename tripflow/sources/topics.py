@@ -113,14 +113,20 @@ class TopicTable:
             F.col("key").isNull(), F.pmod(task, F.lit(self.partitions))
         ).otherwise(F.pmod(F.xxhash64("key"), F.lit(self.partitions))).cast("int")
         tagged = staged.withColumn("_mid", mid).withColumn("_task", task).withColumn("partition", part)
-        # Messages per task: one small row per task, bounded by the number of tasks.
-        counts = tagged.groupBy("_task").agg(F.count(F.lit(1)).alias("n")).limit(MAX_TASKS_PER_APPEND + 1).collect()
-        if len(counts) > MAX_TASKS_PER_APPEND:
+        # Messages per (task, partition): a small table, bounded by tasks times partitions.
+        limit = MAX_TASKS_PER_APPEND * self.partitions
+        counts = tagged.groupBy("_task", "partition").agg(F.count(F.lit(1)).alias("n")).limit(limit + 1).collect()
+        if len(counts) > limit:
             raise ValueError(f"an append may span at most {MAX_TASKS_PER_APPEND} tasks")
+        per_task: dict[int, int] = {}
+        per_partition: dict[int, int] = {}
+        for row in counts:
+            per_task[int(row["_task"])] = per_task.get(int(row["_task"]), 0) + int(row["n"])
+            per_partition[int(row["partition"])] = per_partition.get(int(row["partition"]), 0) + int(row["n"])
         starts, total = [], base
-        for row in sorted(counts, key=lambda r: r["_task"]):
-            starts.append((int(row["_task"]), total))
-            total += int(row["n"])
+        for task in sorted(per_task):
+            starts.append((task, total))
+            total += per_task[task]
         start_df = self.spark.createDataFrame(starts, "_task long, _start long")
         low = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
         now = F.timestamp_millis(F.unix_millis(F.current_timestamp()))
@@ -135,11 +141,6 @@ class TopicTable:
         )
         attempt = f"{self.path}/{gen}/append={append_id:012d}/attempt={uuid.uuid4().hex}"
         out.write.parquet(attempt)
-        written = self.spark.read.parquet(attempt)
-        per_partition = {
-            int(r["partition"]): int(r["n"])
-            for r in written.groupBy("partition").agg(F.count(F.lit(1)).alias("n")).collect()
-        }
         commit = {"append_id": append_id, "start": base, "end": total, "path": attempt, "partitions": per_partition}
         if not fs.write_text(self.spark, f"{self._commit_folder(gen)}/{append_id:012d}", json.dumps(commit)):
             return self._commit(gen, append_id)
