@@ -198,3 +198,45 @@ def test_each_body_is_decoded_once(spark, sf_small):
     assert _plan(tr.topic_route_window_stats(spark, sf_small)).count("ArrowEvalPython") == 1
     scan = [line for line in _plan(tr.topic_route_window_stats(spark, sf_small)).splitlines() if "FileScan" in line]
     assert scan and "ReadSchema: struct<value:binary>" in scan[0]
+
+
+def _frames(spark):
+    """Made-up messages: a valid ride, a truncated one, one with bytes left over, a bad marker,
+    an unknown schema id, a bare header, a short value and a null value."""
+    from tests.test_avro_codec import RIDE_1_BODY
+
+    body = bytes.fromhex(RIDE_1_BODY)
+    head = bytes([0, 0, 0, 0, 12])
+    values = [head + body, head + body[:-2], head + body + b"\x00", bytes([1, 0, 0, 0, 12]) + body,
+              bytes([0, 0, 0, 0, 77]) + body, head, b"\x00\x00", None]
+    return spark.createDataFrame([("t", 0, i, v) for i, v in enumerate(values)],
+                                 "topic string, partition int, offset long, value binary")
+
+
+def test_every_on_error_policy_for_frames(spark, sf_small):
+    from tripflow.operators import messages
+
+    schemas = tr.value_schemas(spark, sf_small)
+    frames = _frames(spark)
+    rows = messages.decode_values(frames, schemas).collect()
+    assert len(rows) == 8 and rows[0].total_amount == 10.0 and rows[0].vendor_id == 1
+    assert all(all(v is None for v in r) for r in rows[1:])
+    good, bad = messages.decode_values(frames, schemas, on_error="reject", keep=["offset"])
+    assert [r.offset for r in good.collect()] == [0]
+    reasons = {r.offset: r.reason for r in bad.collect()}
+    assert reasons == {1: "bad_body", 2: "bad_body", 3: "bad_magic", 4: "unknown_schema", 5: "bad_body",
+                       6: "too_short", 7: "null_value"}
+    with pytest.raises(messages.DecodeError):
+        messages.decode_values(frames, schemas, on_error="fail")
+    assert messages.decode_values(frames.where("offset = 0"), schemas, on_error="fail").count() == 1
+
+
+def test_topic_aggregates_equal_aggregates_of_the_decoded_rides(spark, folder):
+    from tripflow.operators import analytics
+
+    decoded = tr.ride_topic_decode(spark, folder)
+    for got, want in [(tr.topic_route_window_stats(spark, folder), analytics.route_window_stats(decoded)),
+                      (tr.topic_route_stats(spark, folder), analytics.route_stats(decoded))]:
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    total = tr.topic_route_stats(spark, folder).agg({"trip_count": "sum"}).first()[0]
+    assert total == tr.topic(spark, folder).count()

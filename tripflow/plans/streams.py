@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.operators import analytics, messages, ride_lines
@@ -190,14 +191,16 @@ class Landing:
         self.quarantine = EpochTable(spark, f"{root}/quarantine")
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        staged = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # Decoded once and kept for both writes.
+        status = messages.with_decode_status(batch, self.values).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            good, bad = messages.decode_values(staged, self.values, on_error="reject",
-                                               keep=POSITION_COLUMNS + ["timestamp"])
-            self.quarantine.write(bad, epoch)
-            self.rides.write(good, epoch)
+            valid = F.col("status") == messages.VALID
+            self.quarantine.write(
+                status.where(~valid).select(*POSITION_COLUMNS, F.col("status").alias("reason"), "schema_id"), epoch
+            )
+            self.rides.write(status.where(valid).select(*POSITION_COLUMNS, "timestamp", *RIDE_COLUMNS), epoch)
         finally:
-            staged.unpersist()
+            status.unpersist()
 
 
 def land_topic(spark: SparkSession, source: DataFrame, values: dict[int, str], root: str,
@@ -223,13 +226,13 @@ class LineIngest:
         self.quarantine = EpochTable(spark, f"{root}/quarantine")
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        staged = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # Typed once and kept for both writes.
+        classified = ride_lines.classify_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rides, rejects = ride_lines.type_lines(staged, on_error="reject")
-            self.quarantine.write(rejects, epoch)
-            self.rides.write(rides, epoch)
+            self.quarantine.write(ride_lines.rejected_lines(classified), epoch)
+            self.rides.write(ride_lines.valid_rides(classified), epoch)
         finally:
-            staged.unpersist()
+            classified.unpersist()
 
 
 def ingest_lines(spark: SparkSession, source: DataFrame, root: str) -> LineIngest:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.operators import analytics, messages, registry
-from tripflow.schemas import POSITION_COLUMNS, RIDE_COLUMNS, RIDE_TOPIC, key_subject, value_subject
+from tripflow.schemas import POSITION_COLUMNS, RIDE_COLUMNS, RIDE_SCHEMA, RIDE_TOPIC, key_subject, value_subject
 from tripflow.sources.tables import MESSAGES, REGISTRY, read_table, spread
 
 KEY_READER = T.StructType([T.StructField("vendor_id", T.IntegerType(), True)])
@@ -82,23 +82,29 @@ def ride_topic_decode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.decode_audit(topic_to_decode(spark, data_dir), value_schemas(spark, data_dir))
 
 
-def decoded_rides(spark: SparkSession, data_dir: str, valid_only: bool) -> DataFrame:
+# The ride columns the route aggregations read. Catalyst cannot prune fields out of a UDF's
+# result, so the decoder is asked for these alone; every field is still read to validate.
+ROUTE_COLUMNS = ["tpep_pickup_datetime", "tpep_dropoff_datetime", "pu_location_id", "do_location_id", "total_amount"]
+
+
+def decoded_rides(spark: SparkSession, data_dir: str, valid_only: bool, columns: list[str] | None = None) -> DataFrame:
     msgs = topic_to_decode(spark, data_dir)
     values = value_schemas(spark, data_dir)
+    reader = RIDE_SCHEMA if columns is None else T.StructType([RIDE_SCHEMA[c] for c in columns])
     if valid_only:
-        good, _ = messages.decode_values(msgs, values, on_error="reject")
+        good, _ = messages.decode_values(msgs, values, reader, on_error="reject")
         return good
-    return messages.decode_values(msgs, values)
+    return messages.decode_values(msgs, values, reader)
 
 
 def topic_route_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship route window statistics straight from the ride topic, valid messages only."""
-    return analytics.route_window_stats(decoded_rides(spark, data_dir, valid_only=True))
+    return analytics.route_window_stats(decoded_rides(spark, data_dir, valid_only=True, columns=ROUTE_COLUMNS))
 
 
 def topic_route_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time route statistics from the ride topic; undecodable messages form the null route."""
-    return analytics.route_stats(decoded_rides(spark, data_dir, valid_only=False))
+    return analytics.route_stats(decoded_rides(spark, data_dir, valid_only=False, columns=ROUTE_COLUMNS))
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
