@@ -85,7 +85,7 @@ def test_rounding_is_half_up_on_shortest_decimal(spark):
     assert got == [1.01, 15.13, -2.68]
 
 
-ORACLE = [
+DUCKDB_STATEMENTS = [
     ("trip_duration", reports.trip_duration, reports.TRIP_DURATION_SQL),
     ("route_stats", reports.route_stats, reports.ROUTE_STATS_SQL),
     ("pickup_counts", reports.pickup_counts, reports.PICKUP_COUNTS_SQL),
@@ -97,7 +97,7 @@ ORACLE = [
 ]
 
 
-@pytest.mark.parametrize("name,job,sql", ORACLE, ids=[o[0] for o in ORACLE])
+@pytest.mark.parametrize("name,job,sql", DUCKDB_STATEMENTS, ids=[o[0] for o in DUCKDB_STATEMENTS])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_reports_match_duckdb(spark, data_root, folder, name, job, sql):
     data_dir = f"{data_root}/{folder}"

@@ -73,7 +73,7 @@ def _value(b: bytes, i: int, t):
     raise AssertionError(t)
 
 
-def reference_decode(value, schemas: dict[int, dict]):
+def plain_decode(value, schemas: dict[int, dict]):
     """(status, schema_id, row or None) for one message value."""
     if value is None:
         return "null_value", None, None
@@ -119,17 +119,17 @@ def folder(request, data_root):
 def _expected(folder):
     values = _schemas(folder, "taxi_rides-value")
     msgs = pq.read_table(f"{folder}/ride_messages.parquet").to_pylist()
-    return msgs, [reference_decode(m["value"], values) for m in msgs]
+    return msgs, [plain_decode(m["value"], values) for m in msgs]
 
 
-def test_decode_matches_reference(spark, folder):
+def test_decode_matches_plain_decoder(spark, folder):
     msgs, expected = _expected(folder)
     want = sorted((_norm(r) if r else (None,) * 18 for _, _, r in expected), key=repr)
     got = sorted((_norm(tuple(r)) for r in tr.ride_topic_decode(spark, folder).collect()), key=repr)
     assert got == want
 
 
-def test_rejects_and_audit_match_reference(spark, folder):
+def test_rejects_and_audit_match_plain_decoder(spark, folder):
     msgs, expected = _expected(folder)
     want = sorted(((m["topic"], m["partition"], m["offset"], s, sid)
                    for m, (s, sid, _) in zip(msgs, expected) if s != "valid"), key=repr)
@@ -142,7 +142,7 @@ def test_rejects_and_audit_match_reference(spark, folder):
     assert audit == counts
 
 
-def test_consume_keys_match_reference(spark, folder):
+def test_consume_keys_match_plain_decoder(spark, folder):
     msgs, expected = _expected(folder)
     keys = _schemas(folder, "taxi_rides-key")
     want = {(m["topic"], m["partition"], m["offset"]) for m, (s, _, _) in zip(msgs, expected) if s == "valid"}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import os
 import datetime as dt
 import re
 import struct
@@ -25,7 +26,7 @@ def _f32(x: float) -> float:
     return struct.unpack("<f", struct.pack("<f", x))[0]
 
 
-def reference_line(line: str):
+def plain_line(line: str):
     """(reason, field, typed values) of one data line."""
     fields = next(csv.reader([line], quotechar='"', strict=False)) if line else [""]
     if len(fields) < 18:
@@ -61,7 +62,7 @@ def _expected(folder):
     for r in rows:
         if r["line_no"] == 1 or re.match(r"^\s*$", r["line"]):
             continue
-        reason, field, values = reference_line(r["line"])
+        reason, field, values = plain_line(r["line"])
         if reason:
             bad[r["line_id"]] = (r["file_name"], r["line_no"], reason, field)
         else:
@@ -75,7 +76,7 @@ def _norm(values):
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-def test_ingest_and_rejects_match_reference(spark, data_root, folder_name):
+def test_ingest_and_rejects_match_plain_parser(spark, data_root, folder_name):
     folder = f"{data_root}/{folder_name}"
     _, good, bad = _expected(folder)
     got = {r.line_id: _norm(tuple(r)[1:]) for r in csv_reports.ride_csv_ingest(spark, folder).collect()}
@@ -146,3 +147,19 @@ def test_each_line_is_split_once(spark, sf_small):
     for df in (csv_reports.ride_csv_ingest(spark, sf_small), csv_reports.ride_csv_rejects(spark, sf_small)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert plan.count(FIELD_PATTERN) == 1
+
+
+def test_export_files_stream_as_lines(spark, sf_small, scratch):
+    from tripflow.sources.csv_files import read_export_lines, stream_export_lines
+    from tripflow.streaming import runner
+    from tripflow.streaming.sinks import EpochTable
+
+    rows = pq.read_table(f"{sf_small}/ride_lines.parquet").to_pylist()
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/a.csv", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(r["line"] for r in sorted(rows, key=lambda r: r["line_no"])) + "\n")
+    table = EpochTable(spark, f"{scratch}/out")
+    runner.run_to_end(spark, stream_export_lines(spark, f"{scratch}/in"), table, f"{scratch}/ckpt")
+    got = sorted((r.line_no, r.line) for r in table.all().collect())
+    assert got == sorted((r.line_no, r.line) for r in read_export_lines(spark, f"{scratch}/in").collect())
+    assert len(got) == len(rows)

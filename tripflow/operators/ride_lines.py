@@ -57,7 +57,7 @@ def classify_lines(lines: DataFrame, source_tz: str = "UTC") -> DataFrame:
     df = df.withColumn("_v", _verdict(failure))
     # The row leaves through a one-row generator. Filters on the verdict then stay above it:
     # pushed below, they would inline the split and every parse into the filter condition and
-    # evaluate them again for each reference.
+    # evaluate them again wherever the verdict is used.
     keep = [c for c in df.columns if c not in ("_f", "_v")]
     row = F.struct(*[F.col(c) for c in keep], F.col("_v.reason").alias("reason"), F.col("_v.field").alias("field"))
     return df.select(F.inline(F.array(row)))

@@ -163,9 +163,12 @@ def publish_rides(
     quarantine_path: str | None = None,
     on_error: str = "fail",
     append_id: int | None = None,
+    source_tz: str = "UTC",
 ) -> dict:
     """The producer job: validate lines, key and frame each ride, append them to the topic.
 
+    ``source_tz`` is the zone the exported times were written in.
+
     The lines are typed once into a staging table next to the topic; validation, quarantine and
     publishing read it. Every line is checked before anything is written. Under ``fail`` one
     invalid line stops the load and nothing is written; under ``reject`` invalid lines go to
@@ -179,7 +182,7 @@ def publish_rides(
     key_id, key_schema = registry.latest_schema(registry_df, key_subject(RIDE_TOPIC))
     value_schema = schema_by_id(registry_df, RIDE_VALUE_SCHEMA_ID)
     staging = f"{topic.path}/_staging/{fs_token()}"
-    ride_lines.classify_lines(lines).write.parquet(staging)
+    ride_lines.classify_lines(lines, source_tz).write.parquet(staging)
     try:
         classified = spark.read.parquet(staging)
         if on_error == "fail":

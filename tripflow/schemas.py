@@ -1,6 +1,6 @@
-"""Data contracts shared by every job: the ride record, the topic envelope and result columns.
+"""Data layouts shared by every job: the ride record, the topic envelope and result columns.
 
-Column names are part of the contract. The ride fields are in value-schema order, which is
+Column names are part of the published data. The ride fields are in value-schema order, which is
 also the position order of the CSV export and the field order of the Avro ride record.
 """
 

@@ -14,20 +14,11 @@ from pyspark.sql import functions as F
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every CSV file under ``path``, header lines included, numbered from 1.
 
-    A final line break ends the last line rather than starting an empty one. ``line_id`` is
-    unique within the read.
+    A final line break ends the last line rather than starting an empty one. ``line_id`` is a
+    64-bit hash of the file path and line number: the same line gets the same id in every read
+    and every stream restart.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
-        F.regexp_replace("value", r"\r?\n$", "").alias("text"),
-    )
-    lines = files.select("file_name", F.posexplode(F.split("text", r"\r?\n")).alias("pos", "line"))
-    return lines.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        "file_name",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        "line",
-    )
+    return _numbered(spark.read.text(path, wholetext=True))
 
 
 def stream_export_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -35,12 +26,19 @@ def stream_export_lines(spark: SparkSession, path: str, max_files_per_trigger: i
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(path, wholetext=True).select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
+    return _numbered(reader.text(path, wholetext=True))
+
+
+def _numbered(files: DataFrame) -> DataFrame:
+    texts = files.select(
+        F.col("_metadata.file_path").alias("path"),
         F.regexp_replace("value", r"\r?\n$", "").alias("text"),
     )
-    lines = files.select("file_name", F.posexplode(F.split("text", r"\r?\n")).alias("pos", "line"))
+    lines = texts.select("path", F.posexplode(F.split("text", r"\r?\n")).alias("pos", "line"))
+    line_no = (F.col("pos") + 1).cast("int")
     return lines.select(
-        F.monotonically_increasing_id().alias("line_id"), "file_name",
-        (F.col("pos") + 1).cast("int").alias("line_no"), "line",
+        F.xxhash64("path", line_no).alias("line_id"),
+        F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
+        line_no.alias("line_no"),
+        "line",
     )

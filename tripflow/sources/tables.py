@@ -33,7 +33,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch read of a named table; columns are selected in their contract order."""
+    """Batch read of a named table; columns are selected in their published order."""
     df = spark.read.parquet(table_path(folder, name))
     schema = SCHEMAS.get(name)
     return df.select(*[f.name for f in schema.fields]) if schema is not None else df
