@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.time import elapsed_seconds, event_window
-from tripflow.schemas import DROPOFF, PICKUP, RIDE_COLUMNS
+from tripflow.schemas import DROPOFF, PICKUP
 
 DURATION = "trip_duration_in_sec"
 DEFAULT_WINDOW = "30 minutes"
@@ -105,8 +105,3 @@ def route_window_stats(
             F.count(F.lit(1)).alias("window_trip_count"),
         )
     )
-
-
-def ride_columns(df: DataFrame) -> DataFrame:
-    """Keep only the 18 ride columns, in value-schema order."""
-    return df.select(*RIDE_COLUMNS)

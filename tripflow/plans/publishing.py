@@ -6,6 +6,8 @@ registered under ``{topic}-value`` with the ids below before anything is framed
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -181,7 +183,7 @@ def publish_rides(
         raise ValueError("the reject policy needs a quarantine path")
     key_id, key_schema = registry.latest_schema(registry_df, key_subject(RIDE_TOPIC))
     value_schema = schema_by_id(registry_df, RIDE_VALUE_SCHEMA_ID)
-    staging = f"{topic.path}/_staging/{fs_token()}"
+    staging = f"{topic.path}/_staging/{uuid.uuid4().hex[:12]}"
     ride_lines.classify_lines(lines, source_tz).write.parquet(staging)
     try:
         classified = spark.read.parquet(staging)
@@ -229,7 +231,7 @@ def backfill(spark: SparkSession, msgs: DataFrame, values: dict[int, str], root:
     topic is decoded once. Each topic gets a new generation, replacing earlier backfills for
     readers. Returns the messages written per topic.
     """
-    landing = f"{root}/_landing/decoded-{fs_token()}"
+    landing = f"{root}/_landing/decoded-{uuid.uuid4().hex[:12]}"
     messages.decode_values(msgs, values).write.parquet(landing)
     rides = spark.read.parquet(landing)
     results = results_of(rides)
@@ -243,12 +245,6 @@ def backfill(spark: SparkSession, msgs: DataFrame, values: dict[int, str], root:
     return written
 
 
-def fs_token() -> str:
-    import uuid
-
-    return uuid.uuid4().hex[:12]
-
-
 def ride_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the four result topics from the ride topic; one row per topic with its count."""
     from tripflow.plans.topic_reports import topic_to_decode, value_schemas

@@ -24,7 +24,6 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripflow.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 from tripflow.sources import fs
@@ -218,7 +217,3 @@ def stream_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str, che
         .option("checkpointLocation", checkpoint).outputMode(output_mode)
         .trigger(processingTime=processing_time).start()
     )
-
-
-def empty_envelope(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], T.StructType(ENVELOPE_SCHEMA.fields))
