@@ -88,3 +88,21 @@ def test_keyed_result_messages(spark, sf_small):
                                   column="key")
     want = result.select("pu_location_id", "do_location_id")
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+def test_csv_to_topic_to_stream_end_to_end(spark, sf_small, scratch):
+    from tripflow.operators import analytics
+    from tripflow.plans import pipeline
+
+    topic = TopicTable(spark, scratch, "taxi_rides", partitions=6)
+    lines = read_table(spark, sf_small, LINES)
+    registry_df = read_table(spark, sf_small, REGISTRY)
+    pub.publish_rides(spark, lines.where("line_no <= 200"), registry_df, topic,
+                      quarantine_path=f"{scratch}/quarantine", on_error="reject", append_id=0)
+    pub.publish_rides(spark, lines.where("line_no > 200"), registry_df, topic,
+                      quarantine_path=f"{scratch}/quarantine", on_error="reject", append_id=1)
+    values = topic_reports.value_schemas(spark, sf_small)
+    run = pipeline.run_pipeline(spark, topic.stream(max_files_per_trigger=2), values, f"{scratch}/stream", show_rows=1)
+    got = run.flagship(spark)
+    want = analytics.route_window_stats(ride_lines.type_lines(lines, on_error="reject")[0])
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -86,16 +86,16 @@ def main(argv: list[str] | None = None) -> None:
         print(json.dumps({"messages": commit["end"] - commit["start"], "partitions": commit["partitions"]}))
     elif args.job == "backfill":
         from tripflow.operators.registry import bind_schemas
-        from tripflow.sources.topics import read_topic_table
+        from tripflow.sources.topics import open_topic
 
         values = bind_schemas(registry_df, value_subject(RIDE_TOPIC))
-        print(json.dumps(publishing.backfill(spark, read_topic_table(spark, args.topic), values, args.results_root)))
+        print(json.dumps(publishing.backfill(spark, open_topic(spark, args.topic, False), values, args.results_root)))
     elif args.job == "stream":
         from tripflow.operators.registry import bind_schemas
-        from tripflow.sources.topics import stream_topic_table
+        from tripflow.sources.topics import open_topic
 
         values = bind_schemas(registry_df, value_subject(RIDE_TOPIC))
-        pipeline.run_pipeline(spark, stream_topic_table(spark, args.topic), values, args.root,
+        pipeline.run_pipeline(spark, open_topic(spark, args.topic, True), values, args.root,
                               available_now=not args.continuous, window=args.window)
 
 

@@ -67,3 +67,13 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Move ``src`` to ``dst`` unless ``dst`` exists; True if moved."""
+    fs, s = _fs(spark, src)
+    _, d = _fs(spark, dst)
+    if fs.exists(d):
+        return False
+    fs.mkdirs(d.getParent())
+    return bool(fs.rename(s, d))

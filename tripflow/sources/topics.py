@@ -9,6 +9,8 @@ columns ``key, value, topic, partition, offset, timestamp, timestampType``. It b
 * offsets are assigned without a shuffle: dense within an append, increasing across appends;
 * a keyed message goes to partition ``pmod(xxhash64(key), partitions)``; a message without a key
   to the partition of its Spark task, spreading the load;
+* each append is written to a staging folder that readers ignore and moved into place whole, so
+  a stream over the topic table (``stream``) sees every append exactly once;
 * replacing a topic's contents (a backfill) starts a new generation; readers see the latest
   generation and older ones are left for retention to remove.
 
@@ -90,7 +92,7 @@ class TopicTable:
         """
         gen = generation or self.generation()
         if append_id is not None:
-            done = self._commit(gen, append_id)
+            done = self._commit(gen, append_id) or self._recover(gen, append_id)
             if done is not None:
                 return done
         # Only the newest commit is read: it holds the log's end offset.
@@ -138,15 +140,50 @@ class TopicTable:
             now.alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
-        attempt = f"{self.path}/{gen}/append={append_id:012d}/attempt={uuid.uuid4().hex}"
-        out.write.parquet(attempt)
-        commit = {"append_id": append_id, "start": base, "end": total, "path": attempt, "partitions": per_partition}
+        staging = f"{self.path}/{gen}/_attempts/{append_id:012d}-{uuid.uuid4().hex}"
+        out.write.parquet(staging)
+        final = self._append_path(gen, append_id)
+        if not fs.rename(self.spark, staging, final):
+            fs.remove_own(self.spark, staging)
+            return self._recover(gen, append_id)
+        commit = {"append_id": append_id, "start": base, "end": total, "path": final, "partitions": per_partition}
         if not fs.write_text(self.spark, f"{self._commit_folder(gen)}/{append_id:012d}", json.dumps(commit)):
             return self._commit(gen, append_id)
         return commit
 
+    def _append_path(self, generation: str, append_id: int) -> str:
+        return f"{self.path}/{generation}/append={append_id:012d}"
+
+    def _recover(self, generation: str, append_id: int) -> dict | None:
+        """Commit an append whose data was moved into place before its marker was written."""
+        final = self._append_path(generation, append_id)
+        if not fs.exists(self.spark, final):
+            return None
+        rows = self.spark.read.schema(ENVELOPE_SCHEMA).parquet(final).groupBy("partition").agg(
+            F.count(F.lit(1)).alias("n"), F.min("offset").alias("lo"), F.max("offset").alias("hi")
+        ).collect()
+        start = min((int(r["lo"]) for r in rows), default=0)
+        end = max((int(r["hi"]) + 1 for r in rows), default=start)
+        commit = {"append_id": append_id, "start": start, "end": end, "path": final,
+                  "partitions": {int(r["partition"]): int(r["n"]) for r in rows}}
+        if not fs.write_text(self.spark, f"{self._commit_folder(generation)}/{append_id:012d}", json.dumps(commit)):
+            return self._commit(generation, append_id)
+        return commit
+
     # Reading -----------------------------------------------------------------------------------
 
+    def stream(self, generation: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The topic as a stream from its earliest append, following new appends."""
+        gen = generation or self.generation()
+        folder = f"{self.path}/{gen}"
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(folder)
+        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+        reader = self.spark.readStream.schema(ENVELOPE_SCHEMA)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        return reader.parquet(folder).select(*ENVELOPE_COLUMNS)
+
     def read(self, generation: str | None = None) -> DataFrame:
         """The committed messages of the current (or given) generation."""
         commits = self._commits(generation or self.generation())
@@ -164,6 +201,20 @@ class TopicTable:
         return out
 
 
+def is_topic_table(spark: SparkSession, path: str) -> bool:
+    """True for a folder written by :class:`TopicTable`."""
+    return fs.exists(spark, f"{path}/g-initial") or fs.exists(spark, f"{path}/_generations")
+
+
+def open_topic(spark: SparkSession, path: str, streaming: bool) -> DataFrame:
+    """A topic at ``path``: a :class:`TopicTable` folder, or Parquet files of the envelope."""
+    if is_topic_table(spark, path):
+        root, name = path.rstrip("/").rsplit("/", 1)
+        table = TopicTable(spark, root, name)
+        return table.stream() if streaming else table.read()
+    return stream_topic_table(spark, path) if streaming else read_topic_table(spark, path)
+
+
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
     """A topic table written by other producers: one Parquet file or folder of the envelope."""
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path).select(*ENVELOPE_COLUMNS)
