@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators import analytics
 from tripflow.plans import pipeline, reports, streams, topic_reports
-from tripflow.schemas import RIDE_SCHEMA
+from tripflow.schemas import ENVELOPE_SCHEMA, RIDE_SCHEMA
 from tripflow.sources.tables import stream_parquet
 from tripflow.streaming import runner
 from tripflow.streaming.late import LateRideReporter
@@ -142,3 +142,27 @@ def test_reported_late_rides_are_what_spark_drops(spark, scratch):
     for r in everything:
         key = (r.window.start, r.do_location_id)
         assert r.trip_dropoff_count - late.get(key, 0) == kept.get(key, 0), key
+
+
+def test_pipeline_runs_continuously_until_stopped(spark, sf_small, scratch):
+    import time
+
+    src = stream_parquet(spark, f"{sf_small}/ride_messages.parquet", ENVELOPE_SCHEMA)
+    values = topic_reports.value_schemas(spark, sf_small)
+    run = pipeline.start_pipeline(spark, src, values, f"{scratch}/live", available_now=False,
+                                  processing_time="1 second", show_rows=1)
+    want = topic_reports.topic_route_window_stats(spark, sf_small)
+    expected = want.count()
+    deadline = time.monotonic() + 180
+    got = None
+    try:
+        while time.monotonic() < deadline:
+            if run.publisher.topic.last_commit() is not None:
+                got = run.flagship(spark)
+                if got.count() == expected:
+                    break
+            time.sleep(1)
+    finally:
+        for q in run.queries.values():
+            q.stop()
+    assert got is not None and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

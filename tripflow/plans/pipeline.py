@@ -75,6 +75,9 @@ def start_pipeline(
     show_rows: int = 20,
 ) -> Pipeline:
     """Start the job over a ride topic stream; value schemas are bound once, here."""
+    jvm = spark.sparkContext._jvm
+    decoded_dir = jvm.org.apache.hadoop.fs.Path(f"{root}/decoded")
+    decoded_dir.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(decoded_dir)
     decode = _decode_stream(spark, source, values, root, available_now, processing_time)
     if available_now:
         runner.await_all(spark, [decode])
