@@ -184,7 +184,8 @@ def publish_rides(
     key_id, key_schema = registry.latest_schema(registry_df, key_subject(RIDE_TOPIC))
     value_schema = schema_by_id(registry_df, RIDE_VALUE_SCHEMA_ID)
     staging = f"{topic.path}/_staging/{uuid.uuid4().hex[:12]}"
-    ride_lines.classify_lines(lines, source_tz).write.parquet(staging)
+    # The raw text is not needed after typing; junk lines can be long.
+    ride_lines.classify_lines(lines, source_tz).drop("line").write.parquet(staging)
     try:
         classified = spark.read.parquet(staging)
         if on_error == "fail":

@@ -227,7 +227,7 @@ class LineIngest:
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         # Typed once and kept for both writes.
-        classified = ride_lines.classify_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = ride_lines.classify_lines(batch).drop("line").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self.quarantine.write(ride_lines.rejected_lines(classified), epoch)
             self.rides.write(ride_lines.valid_rides(classified), epoch)
