@@ -163,3 +163,10 @@ def test_export_files_stream_as_lines(spark, sf_small, scratch):
     got = sorted((r.line_no, r.line) for r in table.all().collect())
     assert got == sorted((r.line_no, r.line) for r in read_export_lines(spark, f"{scratch}/in").collect())
     assert len(got) == len(rows)
+
+
+def test_fail_policy_needs_the_whole_input(spark, sf_small):
+    from tripflow.sources.tables import stream_table
+
+    with pytest.raises(ValueError):
+        ride_lines.type_lines(stream_table(spark, sf_small, "ride_lines"), on_error="fail")
