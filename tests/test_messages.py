@@ -240,3 +240,12 @@ def test_topic_aggregates_equal_aggregates_of_the_decoded_rides(spark, folder):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     total = tr.topic_route_stats(spark, folder).agg({"trip_count": "sum"}).first()[0]
     assert total == tr.topic(spark, folder).count()
+
+
+def test_fail_policy_refuses_streams(spark, sf_small):
+    from tripflow.operators import messages
+    from tripflow.sources.tables import stream_table
+
+    with pytest.raises(ValueError):
+        messages.decode_values(stream_table(spark, sf_small, "ride_messages"), tr.value_schemas(spark, sf_small),
+                               on_error="fail")

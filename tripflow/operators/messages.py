@@ -164,6 +164,8 @@ def decode_values(
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
+    if on_error == "fail" and messages.isStreaming:
+        raise ValueError("the fail policy checks the whole input first; streams use null_row or reject")
     reader = _nullable(reader)
     status = with_decode_status(messages, writers, reader, column)
     cols = list(keep) + [f.name for f in reader.fields]

@@ -110,6 +110,8 @@ def type_lines(
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
+    if on_error == "fail" and lines.isStreaming:
+        raise ValueError("the fail policy checks every line first; streams use the reject policy")
     classified = classify_lines(lines, source_tz)
     if on_error == "reject":
         return valid_rides(classified), rejected_lines(classified)
