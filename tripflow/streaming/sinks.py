@@ -14,6 +14,7 @@ import json
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,11 +93,30 @@ class EpochTable:
 
 
 def to_console(df: DataFrame, output_mode: str = "complete", processing_time: str = "1 second", rows: int = 20,
-               available_now: bool = False, name: str | None = None):
-    """Show each micro-batch on standard output, cells untruncated."""
-    writer = df.writeStream.outputMode(output_mode).format("console").option("truncate", "false").option(
-        "numRows", str(rows)
-    )
+               available_now: bool = False, name: str | None = None, checkpoint: str | None = None):
+    """Show the first ``rows`` rows of each micro-batch on standard output, cells untruncated.
+
+    Spark's console sink sends every row of a batch to the driver before printing a few of
+    them; this shows the same rows but only those reach the driver, whatever the batch size.
+    """
+
+    def show(batch: DataFrame, epoch: int) -> None:
+        print(f"-------------------------------------------\nBatch: {epoch}\n-------------------------------------------")
+        if output_mode == "append":
+            batch.show(rows, truncate=False)
+            return
+        # A stateful batch must be computed in full to commit its state: count it once from a
+        # cached copy, then show a few rows of that copy.
+        staged = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            staged.count()
+            staged.show(rows, truncate=False)
+        finally:
+            staged.unpersist()
+
+    writer = df.writeStream.outputMode(output_mode).foreachBatch(show)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
