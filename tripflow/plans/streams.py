@@ -303,3 +303,7 @@ def pickup_counts_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropoff_counts_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windowed drop-off counts streamed in complete mode to trip_drop_off_count_window."""
     return _publish(spark, data_dir, analytics.dropoff_counts, DROPOFF_COUNTS_TOPIC)
+
+
+# DuckDB: the ride topic as it is; a stream read from the earliest offset returns every message.
+RIDE_TOPIC_STREAM_READ_SQL = "SELECT key, value, topic, partition, \"offset\", timestamp, timestampType FROM ride_messages"
