@@ -106,3 +106,16 @@ def test_csv_to_topic_to_stream_end_to_end(spark, sf_small, scratch):
     got = run.flagship(spark)
     want = analytics.route_window_stats(ride_lines.type_lines(lines, on_error="reject")[0])
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_command_line_jobs(spark, sf_small, scratch, capsys):
+    from tripflow.__main__ import main
+
+    main(["report", "delivery_audit", sf_small, "--out", f"{scratch}/audit"])
+    assert spark.read.parquet(f"{scratch}/audit").count() == topic_reports.delivery_audit(spark, sf_small).count()
+    main(["publish", f"{sf_small}/ride_lines.parquet", f"{sf_small}/schema_versions.parquet", f"{scratch}/topics",
+          "--on-error", "reject"])
+    valid = ride_lines.type_lines(read_table(spark, sf_small, LINES), on_error="reject")[0].count()
+    assert f'"messages": {valid}' in capsys.readouterr().out
+    main(["backfill", f"{scratch}/topics/taxi_rides", f"{sf_small}/schema_versions.parquet", f"{scratch}/results"])
+    assert TopicTable(spark, f"{scratch}/results", "trip_stats_window").read().count() > 0
