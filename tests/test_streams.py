@@ -166,3 +166,31 @@ def test_pipeline_runs_continuously_until_stopped(spark, sf_small, scratch):
         for q in run.queries.values():
             q.stop()
     assert got is not None and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_landing_resumes_without_loss_or_repeats(spark, sf_small, scratch):
+    import pyarrow.parquet as pq
+
+    # The topic split into four files, landed one file per trigger, stopped and restarted.
+    msgs = pq.read_table(f"{sf_small}/ride_messages.parquet")
+    step = (msgs.num_rows + 3) // 4
+    for i in range(4):
+        os.makedirs(f"{scratch}/topic/f{i}")
+        pq.write_table(msgs.slice(i * step, step), f"{scratch}/topic/f{i}/part.parquet")
+        t = 1_700_000_000 + i * 10
+        os.utime(f"{scratch}/topic/f{i}/part.parquet", (t, t))
+    values = topic_reports.value_schemas(spark, sf_small)
+    root = f"{scratch}/landing"
+
+    def source():
+        return stream_parquet(spark, f"{scratch}/topic/f*", ENVELOPE_SCHEMA, max_files_per_trigger=1)
+
+    landing = streams.Landing(spark, root, values)
+    first = runner.start(source(), landing, f"{root}/checkpoint", available_now=False, processing_time="0 seconds")
+    runner.run_batches(first, 1, done=lambda: len(landing.rides.epochs()) >= 1)
+    assert 1 <= len(landing.rides.epochs()) < 4
+    runner.await_all(spark, [runner.start(source(), streams.Landing(spark, root, values), f"{root}/checkpoint")])
+    landed = streams.Landing(spark, root, values).rides.all()
+    consumed = topic_reports.ride_topic_consume(spark, sf_small).drop("key_vendor_id")
+    assert landed.count() == consumed.count()
+    assert landed.exceptAll(consumed).count() == 0 and consumed.exceptAll(landed).count() == 0
