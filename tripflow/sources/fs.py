@@ -77,3 +77,21 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
         return False
     fs.mkdirs(d.getParent())
     return bool(fs.rename(s, d))
+
+
+def read_markers(spark: SparkSession, folder: str, names: list[str], many: int = 100) -> dict[str, str]:
+    """Text of the small marker files ``names`` in ``folder``, by name.
+
+    A few are read one by one; many (a long stream's batch markers) are read by one Spark job.
+    """
+    if len(names) <= many:
+        return {n: read_text(spark, f"{folder}/{n}") for n in names}
+    from pyspark.sql import functions as F
+
+    wanted = set(names)
+    rows = (
+        spark.read.option("wholetext", "true").text(folder)
+        .select(F.col("_metadata.file_name").alias("name"), "value")
+        .collect()
+    )
+    return {r["name"]: r["value"] for r in rows if r["name"] in wanted}

@@ -74,7 +74,13 @@ class TopicTable:
         return commit
 
     def _commits(self, generation: str) -> dict[int, dict]:
-        return {i: self._commit(generation, i) for i in self._commit_ids(generation)}
+        names = {f"{i:012d}": i for i in self._commit_ids(generation)}
+        out = {}
+        for name, text in fs.read_markers(self.spark, self._commit_folder(generation), list(names)).items():
+            commit = json.loads(text)
+            commit["partitions"] = {int(p): n for p, n in commit["partitions"].items()}
+            out[names[name]] = commit
+        return out
 
     def last_commit(self, generation: str | None = None) -> dict | None:
         """The newest committed append; it records the log's end offset."""

@@ -39,7 +39,9 @@ class EpochTable:
         return json.loads(fs.read_text(self.spark, f"{self.path}/_commits/{epoch:012d}"))
 
     def commits(self) -> dict[int, dict]:
-        return {e: self._commit(e) for e in self.epochs()}
+        names = {f"{e:012d}": e for e in self.epochs()}
+        texts = fs.read_markers(self.spark, f"{self.path}/_commits", list(names))
+        return {names[n]: json.loads(t) for n, t in texts.items()}
 
     def write(self, batch: DataFrame, epoch: int) -> bool:
         """Write one micro-batch unless its epoch is committed; True if written now."""
