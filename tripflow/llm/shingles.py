@@ -31,7 +31,8 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 _BYTES = np.arange(256)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES)
-_SPACE = (_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13))
+SPACE = (_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13))
+NO_LETTER = (_LOWER < 97) | ((_LOWER > 122) & (_LOWER < 128))  # letters beyond ASCII take bytes from 128
 _VALUE = mix((_LOWER + 1).astype(np.uint64))
 _UP, _DOWN = _powers(_BASE, _SPAN), _powers(_INVERSE, _SPAN)
 
@@ -49,10 +50,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, in order, and the offsets of the rows in them."""
-    data, bounds = text_bytes(texts)
-    inside = ~_SPACE[data]
+def word_hashes(
+    data: np.ndarray, bounds: np.ndarray, between: np.ndarray = SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, start and end of every word, in order, and the offsets of the rows in them.
+
+    ``between`` tells for each byte value whether it separates words.
+    """
+    inside = ~between[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
@@ -71,7 +76,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         a, b = starts[at:to] - begin, ends[at:to] - begin
         hashes[at:to] = mix((sums[b] - sums[a]) * down[a] + (b - a).astype(np.uint64))
         at = to
-    return hashes, np.searchsorted(starts, bounds)
+    return hashes, starts, ends, np.searchsorted(starts, bounds)
 
 
 def _joined(words: np.ndarray, width: int) -> np.ndarray:
@@ -87,7 +92,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
     A text of fewer words gives one shingle, the whole of it; one without words gives none.
     """
-    words, bounds = word_hashes(texts)
+    words, _, _, bounds = word_hashes(*text_bytes(texts))
     runs = _joined(words, width)
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         if b - a >= width:
