@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +56,19 @@ class ByteNetwork:
         parts = [self.probabilities(self.responses(windows[at : at + 64])[1].max(axis=1)) for at in range(0, len(windows), 64)]
         return np.concatenate(parts) if parts else np.empty((0, len(self.languages)))
 
+    def identify(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The language of each text and its share, over all windows of the text."""
+        data, bounds = text_bytes(texts)
+        total = np.zeros((len(texts), len(self.languages)))
+        at = 0
+        while at < len(texts):  # some million bytes at a time
+            to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + (1 << 21), "right")) - 1)
+            windows, row, size = cut(data[bounds[at] : bounds[to]], bounds[at : to + 1] - bounds[at])
+            np.add.at(total, at + row, self.predict(windows) * size[:, None])
+            at = to
+        shares = total / np.maximum(np.diff(bounds), 1)[:, None]
+        return pa.array([self.languages[i] for i in shares.argmax(axis=1)], pa.string()), pa.array(shares.max(axis=1))
+
 
 def cut(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All windows of the texts, padded with zeros, the row each belongs to and its bytes."""
@@ -129,17 +143,8 @@ def training_windows(docs: DataFrame) -> tuple[list[str], list[str]]:
 def _predicted(network: ByteNetwork):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, bounds = text_bytes(batch.column("text"))
-            total = np.zeros((len(batch), len(network.languages)))
-            at = 0
-            while at < len(batch):  # some million bytes at a time
-                to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + (1 << 21), "right")) - 1)
-                windows, row, size = cut(data[bounds[at] : bounds[to]], bounds[at : to + 1] - bounds[at])
-                np.add.at(total, at + row, network.predict(windows) * size[:, None])
-                at = to
-            shares = total / np.maximum(np.diff(bounds), 1)[:, None]
-            names = pa.array([network.languages[i] for i in shares.argmax(axis=1)], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, names, pa.array(shares.max(axis=1))], [*batch.schema.names, "lang_pred", "score"])
+            found = network.identify(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("known"), *found], ["doc_id", "known", "lang_pred", "score"])
 
     return predict
 
@@ -155,12 +160,27 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
         return unknown
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = docs.select("doc_id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("known"))
-    found = found.mapInArrow(_predicted(network), f"doc_id {kind}, text string, known boolean, lang_pred string, score double")
+    found = found.mapInArrow(_predicted(network), f"doc_id {kind}, known boolean, lang_pred string, score double")
     return found.select(
         "doc_id", F.when(F.col("known"), F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"), F.when(F.col("known"), F.col("score")).otherwise(0.0).alias("score")
     )
 
 
+def with_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
+    """The rows of ``docs`` (text, lang and any others) with a letter; a null lang becomes the predicted one."""
+    docs = docs.where(F.col("text").rlike(r"\p{L}"))
+    if network is None:
+        return docs
+    place = docs.columns.index("lang")
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, _ = network.identify(batch.column("text"))
+            yield batch.set_column(place, "lang", pc.coalesce(batch.column("lang"), names))
+
+    return docs.mapInArrow(fill, docs.schema)
+
+
 def learned_languages(docs: DataFrame) -> ByteNetwork | None:
     """A network trained on the documents (doc_id, text, lang) that are not held out."""
     texts, languages = training_windows(docs.where(~held_out(F.col("doc_id"))))

@@ -194,6 +194,19 @@ def score_toxicity(docs: DataFrame, model: Toxicity) -> DataFrame:
     )
 
 
+def without_toxic(docs: DataFrame, model: Toxicity, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` (text and any other columns) whose score is below ``least``."""
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, offsets, *_ = _buckets(batch)
+            scores = model.words[words]
+            found = [evidence(model.excess(np.array([p[2] for p in passages(scores[a:b])]), b - a)) for a, b in zip(offsets[:-1], offsets[1:])]
+            yield batch.filter(pa.array(model.probability(np.array(found)) < least))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
 def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The labelled texts that a model may learn from; a null or repeated label is left out."""
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
