@@ -21,14 +21,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.common import table
+from tripflow.llm.shingles import slices
 
 # How byte-level vocabularies split a text into words.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-REMEMBERED = 300_000  # words whose tokens a worker keeps, and arcs it keeps apart from the automaton
+REMEMBERED = 150_000  # recent words whose tokens a worker keeps, and as many older ones
 
-_known: dict[str, tuple[dict[str, bytes], dict[tuple[int, int], bool]]] = {}  # by vocabulary, across a worker's tasks
+
+@dataclass
+class Known:
+    """What a worker has encoded: the tokens of recent and older words, and whether arcs exist."""
+
+    words: dict[str, bytes] = field(default_factory=dict)
+    older: dict[str, bytes] = field(default_factory=dict)
+    arcs: dict[int, bool] = field(default_factory=dict)
+
+    def remember(self, word: str, ids: bytes) -> bytes:
+        if len(self.words) >= REMEMBERED:
+            self.words, self.older = {}, self.words
+        if len(self.arcs) >= 2 * REMEMBERED:
+            self.arcs.clear()
+        if len(word) <= 64:
+            self.words[word] = ids
+        return ids
+
+
+_known: dict[str, Known] = {}  # by vocabulary, across a worker's tasks
 
 
 def byte_letters() -> dict[str, int]:
@@ -52,6 +72,7 @@ class Automaton:
     parent: list[int] = field(default_factory=lambda: [0])
     removed: list[int] = field(default_factory=lambda: [-1])
     born: list[int] = field(default_factory=lambda: [0])
+    starts: dict[bytes, int] = field(default_factory=dict)  # tokens, and -1 for what only begins one
 
     def merge(self, a: int, b: int, union: int) -> None:
         """Add the gadget for the next merge."""
@@ -77,52 +98,55 @@ class Automaton:
                 state = self.parent[state]
         return True
 
-    def encode_word(self, word: bytes, arcs: dict[tuple[int, int], bool]) -> list[int]:
+    def encode_word(self, word: bytes, arcs: dict[int, bool]) -> list[int]:
         """The one path that spells ``word``. ``arcs`` is the table of transitions met so far."""
-        longest = max(map(len, self.tokens)) if len(word) > 64 else 64
-        size, at, state, path, dead = len(word), 0, 0, [], set()
-        end = min(size, longest)
+        starts, after, size = self.starts, self.after, len(word)
+        at, state, path, dead = 0, 0, [], set()
         while at < size:
-            while end > at:
-                token = self.tokens.get(word[at:end])
-                if token is not None and (end, token) not in dead:
-                    arc = arcs.get((state, token))
-                    if arc is None:
-                        arc = arcs[state, token] = self.has_arc(state, token)
-                    if arc:
-                        break
-                end -= 1
-            if end > at:
-                path.append((at, state, token))
-                at, state = end, self.after[token]
-                end = min(size, at + longest)
-            else:
-                end, (at, state, token) = at, path.pop()
-                dead.add((end, token))
-                end -= 1
-        return [token for _, _, token in path]
+            options = []  # tokens that the text goes on with, longest last
+            for end in range(at + 1, size + 1):
+                token = starts.get(word[at:end])
+                if token is None:
+                    break
+                if token >= 0:
+                    options.append((end, token))
+            while True:
+                if not options:  # nothing may follow here: take back the token before
+                    options, before, state, token = path.pop()
+                    dead.add((at, token))
+                    at = before
+                    continue
+                end, token = options.pop()
+                key = state << 32 | token
+                arc = arcs.get(key)
+                if arc is None:
+                    arc = arcs[key] = self.has_arc(state, token)
+                if arc and (end, token) not in dead:
+                    break
+            path.append((options, at, state, token))
+            at, state = end, after[token]
+        return [token for _, _, _, token in path]
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text; strings of special tokens become these."""
-        words, arcs = _known.setdefault(self.name, ({}, {}))
+        known = _known.setdefault(self.name, Known())
         found = []
         for part in regex.split(f"({'|'.join(map(regex.escape, self.special))})", text) if any(s in text for s in self.special) else [text]:
             if part in self.special:
                 found.append(np.int32(self.special[part]).tobytes())
                 continue
-            for word in WORDS.findall(part):
-                ids = words.get(word)
-                if ids is None:
-                    ids = np.array(self.encode_word(word.encode(), arcs), np.int32).tobytes()
-                    if len(words) >= REMEMBERED:
-                        words.clear()
-                    if len(arcs) >= REMEMBERED:
-                        arcs.clear()
-                    if len(word) <= 64:
-                        words[word] = ids
-                found.append(ids)
+            words = WORDS.findall(part)
+            ids = list(map(known.words.get, words))
+            if None in ids:
+                for i, word in enumerate(words):
+                    if ids[i] is None:
+                        ids[i] = known.words.get(word) or known.remember(word, known.older.get(word) or self._ids(word, known.arcs))
+            found += ids
         return np.frombuffer(b"".join(found), np.int32)
 
+    def _ids(self, word: str, arcs: dict[int, bool]) -> bytes:
+        return np.array(self.encode_word(word.encode(), arcs), np.int32).tobytes()
+
     def decode(self, ids: list[int]) -> str:
         """The text that the arcs' labels spell; bytes that are no UTF-8 are replaced."""
         return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", "replace")
@@ -145,6 +169,7 @@ def compile_automaton(path: str) -> Automaton:
         a, b = pair.split(" ") if isinstance(pair, str) else pair
         if vocabulary[a] in automaton.after and vocabulary[b] in automaton.after:
             automaton.merge(vocabulary[a], vocabulary[b], vocabulary[a + b])
+    automaton.starts = {label[:end]: -1 for label in automaton.tokens for end in range(1, len(label))} | automaton.tokens
     return automaton
 
 
@@ -152,7 +177,7 @@ def encode(docs: DataFrame, automaton: Automaton) -> DataFrame:
     """``docs`` (doc_id, text) as doc_id and tokens (array of ids). Null texts count as empty."""
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             ids = [automaton.encode(text.as_py() or "") for text in batch.column("text")]
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
@@ -166,7 +191,7 @@ def decode(encoded: DataFrame, automaton: Automaton) -> DataFrame:
     """Add ``text``, spelled by ``tokens``, to doc_id and tokens; null tokens give a null text."""
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, 200) for b in batches for at in range(0, len(b), 200)):
             texts = [automaton.decode(ids.values.to_pylist()) if ids.is_valid else None for ids in batch.column("tokens")]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.common import held_out, table
-from tripflow.llm.shingles import text_bytes
+from tripflow.llm.shingles import slices, text_bytes
 
 WINDOW = 512  # bytes
 WIDTHS = (2, 3, 4)  # bytes that a filter spans
@@ -60,12 +60,8 @@ class ByteNetwork:
         """The language of each text and its share, over all windows of the text."""
         data, bounds = text_bytes(texts)
         total = np.zeros((len(texts), len(self.languages)))
-        at = 0
-        while at < len(texts):  # some million bytes at a time
-            to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + (1 << 21), "right")) - 1)
-            windows, row, size = cut(data[bounds[at] : bounds[to]], bounds[at : to + 1] - bounds[at])
-            np.add.at(total, at + row, self.predict(windows) * size[:, None])
-            at = to
+        windows, row, size = cut(data, bounds)
+        np.add.at(total, row, self.predict(windows) * size[:, None])
         shares = total / np.maximum(np.diff(bounds), 1)[:, None]
         return pa.array([self.languages[i] for i in shares.argmax(axis=1)], pa.string()), pa.array(shares.max(axis=1))
 
@@ -142,7 +138,7 @@ def training_windows(docs: DataFrame) -> tuple[list[str], list[str]]:
 
 def _predicted(network: ByteNetwork):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = network.identify(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("known"), *found], ["doc_id", "known", "lang_pred", "score"])
 
@@ -174,7 +170,7 @@ def with_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     place = docs.columns.index("lang")
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             names, _ = network.identify(batch.column("text"))
             yield batch.set_column(place, "lang", pc.coalesce(batch.column("lang"), names))
 

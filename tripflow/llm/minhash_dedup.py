@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.common import components, in_blocks, meeting, saved, spanning_links, table
-from tripflow.llm.shingles import shingle_sets
+from tripflow.llm.shingles import shingle_sets, slices
 
 SKETCH = 64  # values kept of each document
 LISTED = 10  # of these, the smallest that get an inverted list: two documents of similarity s share none with probability (1 - s) ** 10
@@ -27,7 +27,7 @@ NONE = np.uint64(2**64 - 1)
 
 def _sketches(width: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sizes, prints, sketches = [], [], []
             for values in shingle_sets(batch.column("text"), width):
                 sizes.append(len(values))

@@ -50,6 +50,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about a million bytes of text, which bounds what a task holds."""
+    for batch in batches:
+        _, bounds = text_bytes(batch.column(column))
+        at = 0
+        while at < len(batch):
+            to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + _SPAN, "right")) - 1)
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def word_hashes(
     data: np.ndarray, bounds: np.ndarray, between: np.ndarray = SPACE
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.common import held_out, table
-from tripflow.llm.shingles import NO_LETTER, text_bytes, word_hashes
+from tripflow.llm.shingles import NO_LETTER, slices, text_bytes, word_hashes
 
 BUCKETS = 1 << 18  # words are counted by hash, so that the model's size does not follow the vocabulary
 PRIOR = 10_000.0  # weight of the prior, in words
@@ -89,20 +89,20 @@ def _buckets(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and other documents each word of the batch occurs."""
-    for batch in batches:
+    """In how many toxic and other documents of the partition each word occurs."""
+    count = np.zeros((2, BUCKETS), np.int64)
+    for batch in slices(batches):
         words, offsets, *_ = _buckets(batch)
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
-        count = np.zeros((2, BUCKETS), np.int64)
         for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
             count[int(toxic[i]), np.unique(words[a:b])] += 1
-        seen = np.flatnonzero(count.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(count[1, seen]), pa.array(count[0, seen])], ["word", "toxic", "clean"])
+    seen = np.flatnonzero(count.any(axis=0))
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(count[1, seen]), pa.array(count[0, seen])], ["word", "toxic", "clean"])
 
 
 def _measured(model: Toxicity):
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             words, offsets, *_ = _buckets(batch)
             scores = model.words[words]
             found = [sorted((p[2] for p in passages(scores[a:b])), reverse=True)[:100] for a, b in zip(offsets[:-1], offsets[1:])]
@@ -160,7 +160,7 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 def _scored(model: Toxicity):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             words, offsets, data, bounds, starts, ends = _buckets(batch)
             scores = model.words[words]
             sums, found = [], []
@@ -198,7 +198,7 @@ def without_toxic(docs: DataFrame, model: Toxicity, least: float = 0.5) -> DataF
     """The rows of ``docs`` (text and any other columns) whose score is below ``least``."""
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             words, offsets, *_ = _buckets(batch)
             scores = model.words[words]
             found = [evidence(model.excess(np.array([p[2] for p in passages(scores[a:b])]), b - a)) for a, b in zip(offsets[:-1], offsets[1:])]
