@@ -189,7 +189,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, parts: int
     )
     sample = rows.orderBy(F.xxhash64(F.col("ids")[0]), F.col("ids")[0]).select("embedding").limit(SAMPLE).toArrow()["embedding"].to_pylist()
     lengths = [len(v) for v in sample]
-    length = max(sorted(set(lengths)), key=lengths.count, default=0)
+    length = max(sorted(set(lengths)), key=lengths.count, default=1)
     sample = np.array([v for v in sample if len(v) == length], float).reshape(-1, length)
     while parts > max(1, len(sample) // 64):
         parts //= 2

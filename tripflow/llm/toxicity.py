@@ -20,7 +20,7 @@ from tripflow.llm.common import held_out, table
 from tripflow.llm.shingles import NO_LETTER, slices, text_bytes, word_hashes
 
 BUCKETS = 1 << 18  # words are counted by hash, so that the model's size does not follow the vocabulary
-PRIOR = 10_000.0  # weight of the prior, in words
+PRIOR = 0.01  # weight of the prior, as a share of all counted words
 GAP = 0.25  # what a neutral word costs a passage
 MISSING = 20.0  # nats below chance of a document without any passage
 SAMPLE = 20_000  # documents, at most some more, that calibrate the scores
@@ -76,7 +76,7 @@ def passages(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
 def word_scores(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
     """Log-odds of each word's counts, drawn towards nothing by two standard errors, less GAP."""
-    prior = PRIOR * (toxic + clean + 0.01) / (toxic + clean + 0.01).sum()
+    prior = PRIOR * (toxic + clean + 0.01)
     one, two = toxic + prior, clean + prior
     odds = np.log(one / (one.sum() - one)) - np.log(two / (two.sum() - two))
     return np.sign(odds) * np.maximum(0, np.abs(odds) - 2 * np.sqrt(1 / one + 1 / two)) - GAP
