@@ -144,3 +144,16 @@ def test_round_trip_is_identity(rows):
                 for x, y in zip(arr.to_pylist(), got.to_pylist()))
         else:
             assert got.cast(arr.type).to_pylist() == arr.to_pylist()
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.binary(max_size=120), min_size=1, max_size=8))
+def test_any_bytes_decode_or_are_marked_bad(bodies):
+    node = avro.parse_schema({"type": "record", "name": "r", "fields": [
+        {"name": "a", "type": ["null", "string"]}, {"name": "b", "type": {"type": "array", "items": "int"}},
+        {"name": "c", "type": {"type": "long", "logicalType": "timestamp-millis"}}]})
+    impossible = bytes.fromhex("02feffffffffffffffff01")  # a string of nearly 2^63 bytes, made up for the test
+    messages = pa.array([impossible, *bodies], pa.binary())
+    values, good = avro.decode_batch(messages, pa.array([1] * len(messages), pa.int32()), {1: node}, ["a", "b", "c"])
+    assert {len(v) for v in values.values()} == {len(good)} == {len(messages)}
+    assert not good[0]

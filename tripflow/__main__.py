@@ -53,6 +53,7 @@ def main(argv: list[str] | None = None) -> None:
     pub.add_argument("registry")
     pub.add_argument("topics_root")
     pub.add_argument("--on-error", choices=["fail", "reject"], default="fail")
+    pub.add_argument("--load-id", type=int, help="number of this load; publishing it again adds nothing")
     pub.add_argument("--partitions", type=int, default=publishing.RIDE_TOPIC_PARTITIONS)
 
     back = sub.add_parser("backfill", help="rewrite the four result topics from a ride topic table")
@@ -81,7 +82,7 @@ def main(argv: list[str] | None = None) -> None:
         topic = TopicTable(spark, args.topics_root, RIDE_TOPIC, partitions=args.partitions)
         commit = publishing.publish_rides(
             spark, spark.read.parquet(args.lines), registry_df, topic,
-            quarantine_path=f"{args.topics_root}/_quarantine", on_error=args.on_error,
+            quarantine_path=f"{args.topics_root}/_quarantine", on_error=args.on_error, append_id=args.load_id,
         )
         print(json.dumps({"messages": commit["end"] - commit["start"], "partitions": commit["partitions"]}))
     elif args.job == "backfill":

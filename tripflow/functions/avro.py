@@ -181,7 +181,7 @@ def _read(r: _Reader, node: Node, rows: np.ndarray) -> pa.Array:
             return _scatter(n, rows, _zigzag32(u), pa.int32())
         v = _zigzag64(u)
         if node.logical == "timestamp-millis":
-            over = np.abs(v) > _MAX_MILLIS
+            over = (v > _MAX_MILLIS) | (v < -_MAX_MILLIS)
             if over.any():
                 r.bad[rows[over]] = True
                 v = np.where(over, 0, v)
@@ -220,7 +220,7 @@ def _read_bytes(r: _Reader, rows: np.ndarray, typ: pa.DataType) -> pa.Array:
     n = r.n
     length = _zigzag64(r.varint(rows, 10))
     start = r.pos[rows]
-    wrong = (length < 0) | (start + np.maximum(length, 0) > r.end[rows])
+    wrong = (length < 0) | (length > r.end[rows] - start)
     if wrong.any():
         r.bad[rows[wrong]] = True
     length = np.where(wrong, 0, length)
@@ -289,6 +289,9 @@ def _read_array(r: _Reader, node: Node, rows: np.ndarray) -> pa.Array:
         if neg.any():
             r.varint(active[neg], 10)  # block size in bytes, not needed
             count = np.abs(count)
+        # Every item but a null takes a byte at least; the least long has no positive counterpart.
+        impossible = (count < 0) | ((count > r.end[active] - r.pos[active]) & (node.items.kind != "null"))
+        r.bad[active[impossible]] = True
         ok = ~r.bad[active]
         count = np.where(ok, count, 0)
         left = count.copy()

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 # One field per match: it starts at the line start or just after a comma (a look-behind, so
 # that an empty field never swallows the next one), and is either a whole double-quoted field
 # (quotes doubled inside) that ends at a comma or the line end, or any run of non-comma
-# characters. A quote that does not close a field is kept as text.
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# characters. A quote that does not close a field is kept as text. The possessive repeats keep
+# the matcher from recursing, whatever the length of a field.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+FIELD_PATTERN = rf"(?<=^|,)({_QUOTED}(?=,|$)|[^,]*)"
 
 _INTEGER = r"^\s*([+-]?[0-9]+)\s*$"
 _FLOAT = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
@@ -27,7 +29,7 @@ def split_fields(line: Column) -> Column:
     return F.transform(
         raw,
         lambda f: F.when(
-            f.rlike(r'^"(?s:.*)"$') & (F.length(f) >= 2),
+            f.rlike(rf"^{_QUOTED}$"),
             F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"'),
         ).otherwise(f),
     )
@@ -59,8 +61,9 @@ def parse_time(field: Column, zone: str = "UTC") -> Column:
     """
     parts = F.when(field.rlike(_TIME), F.regexp_extract_all(field, F.lit("[0-9]+"), F.lit(0)))
 
-    def part(i: int) -> Column:
-        return F.get(parts, i).cast("int")
+    def made(found: Column) -> Column:
+        part = [F.get(found, i).cast("int") for i in range(6)]
+        return F.when((part[3] <= 23) & (part[4] <= 59) & (part[5] <= 59), F.try_make_timestamp(*part, F.lit(zone)))
 
-    ok = (part(3) <= 23) & (part(4) <= 59) & (part(5) <= 59)
-    return F.when(ok, F.try_make_timestamp(part(0), part(1), part(2), part(3), part(4), part(5), F.lit(zone)))
+    # An array of one binds the parts, which are then matched once and not for each use.
+    return F.get(F.transform(F.array(parts), made), 0)

@@ -86,12 +86,16 @@ def start_pipeline(
     flagship = analytics.route_window_stats(rides, size=window)
     register_result_schemas(spark, f"{root}/_registry", {ROUTE_WINDOW_STATS_TOPIC: flagship})
     publisher = ResultPublisher(TopicTable(spark, root, ROUTE_WINDOW_STATS_TOPIC))
-    console = dict(available_now=available_now, processing_time=processing_time, rows=show_rows)
+
+    def console(name: str, df: DataFrame, mode: str) -> StreamingQuery:
+        return to_console(df, mode, available_now=available_now, processing_time=processing_time, rows=show_rows,
+                          checkpoint=f"{root}/_checkpoints/{name}")
+
     queries = {
-        "raw_rides": to_console(rides, "append", name=None, **console),
-        "route_stats": to_console(analytics.route_stats(rides), "complete", **console),
-        "pickup_counts": to_console(analytics.pickup_counts(rides, size=window), "complete", **console),
-        "dropoff_counts": to_console(analytics.dropoff_counts(rides, size=window), "complete", **console),
+        "raw_rides": console("raw_rides", rides, "append"),
+        "route_stats": console("route_stats", analytics.route_stats(rides), "complete"),
+        "pickup_counts": console("pickup_counts", analytics.pickup_counts(rides, size=window), "complete"),
+        "dropoff_counts": console("dropoff_counts", analytics.dropoff_counts(rides, size=window), "complete"),
         "route_window_stats": runner.start(flagship, publisher, f"{root}/_checkpoints/{ROUTE_WINDOW_STATS_TOPIC}",
                                            "complete", available_now=available_now, processing_time=processing_time),
     }
@@ -114,6 +118,5 @@ def run_pipeline(spark: SparkSession, source: DataFrame, values: dict[int, str],
 def ride_stream_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming job over the ride topic; return the flagship topic's final snapshot."""
     root = run_dir(spark, "ride-stream-analytics")
-    pipeline = run_pipeline(spark, stream_table(spark, data_dir, MESSAGES), value_schemas(spark, data_dir), root,
-                            show_rows=5)
+    pipeline = run_pipeline(spark, stream_table(spark, data_dir, MESSAGES), value_schemas(spark, data_dir), root)
     return pipeline.flagship(spark)

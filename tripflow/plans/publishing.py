@@ -194,7 +194,10 @@ def publish_rides(
                 names = ", ".join(f"{r.file_name} ({r.invalid_lines} invalid)" for r in failed)
                 raise ride_lines.InvalidLinesError(f"invalid lines in: {names}")
         else:
-            ride_lines.rejected_lines(classified).write.mode("append").parquet(quarantine_path)
+            # Moved into place whole, once for each load, so that a retry does not repeat them.
+            load = uuid.uuid4().hex if append_id is None else f"{append_id:012d}"
+            ride_lines.rejected_lines(classified).write.parquet(f"{staging}-rejects")
+            fs.rename(spark, f"{staging}-rejects", f"{quarantine_path}/load={load}")
         rides = ride_lines.valid_rides(classified)
         framed = encode_keys(
             messages.encode_values(rides, RIDE_VALUE_SCHEMA_ID, value_schema, RIDE_COLUMNS), key_id, key_schema
@@ -202,6 +205,7 @@ def publish_rides(
         return topic.append(framed, append_id=append_id)
     finally:
         fs.remove_own(spark, staging)
+        fs.remove_own(spark, f"{staging}-rejects")
 
 
 def ride_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,21 +233,26 @@ def backfill(spark: SparkSession, msgs: DataFrame, values: dict[int, str], root:
     """Decode the whole ride topic and rewrite the four result topics under ``root``.
 
     Decoded rides are landed once as Parquet and the four results read that table, so the
-    topic is decoded once. Each topic gets a new generation, replacing earlier backfills for
-    readers. Returns the messages written per topic.
+    topic is decoded once. Each topic gets a new generation, which readers see once all four are
+    complete; until then, and if the backfill fails, they see the earlier contents. Returns the
+    messages written per topic.
     """
     landing = f"{root}/_landing/decoded-{uuid.uuid4().hex[:12]}"
-    messages.decode_values(msgs, values).write.parquet(landing)
-    rides = spark.read.parquet(landing)
-    results = results_of(rides)
-    register_result_schemas(spark, f"{root}/_registry", results)
-    written = {}
-    for name, result in results.items():
-        table = TopicTable(spark, root, name)
-        gen = table.new_generation()
-        commit = table.append(result_messages(result, name), generation=gen)
-        written[name] = commit["end"] - commit["start"]
-    return written
+    try:
+        messages.decode_values(msgs, values).write.parquet(landing)
+        results = results_of(spark.read.parquet(landing))
+        register_result_schemas(spark, f"{root}/_registry", results)
+        tables = {name: TopicTable(spark, root, name) for name in results}
+        generations = {name: table.new_generation() for name, table in tables.items()}
+        commits = {
+            name: tables[name].append(result_messages(result, name), generation=generations[name])
+            for name, result in results.items()
+        }
+        for name, table in tables.items():
+            table.switch_to(generations[name])
+        return {name: commit["end"] - commit["start"] for name, commit in commits.items()}
+    finally:
+        fs.remove_own(spark, landing)
 
 
 def ride_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -63,15 +64,13 @@ def work_root(spark: SparkSession) -> str:
             raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a shared folder for this job")
         root = tempfile.mkdtemp(prefix="tripflow-")
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root.rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job, under the shared work folder."""
     path = f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
+    if ":/" not in path:
         os.makedirs(path, exist_ok=True)
     return path
 
@@ -105,7 +104,7 @@ def ship_package(spark: SparkSession | None = None) -> None:
     for path in sorted(files):
         with open(path, "rb") as fh:
             digest.update(path.encode() + fh.read())
-    root = work_root(spark)
+    root = re.sub("^file:/+", "/", work_root(spark))
     if "://" in root:
         # A cluster file system: the package is expected to be installed on the executors or
         # passed with --py-files.

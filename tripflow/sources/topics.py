@@ -53,11 +53,13 @@ class TopicTable:
         return names[-1] if names else "g-initial"
 
     def new_generation(self) -> str:
-        """Start an empty generation; it becomes the one readers see."""
+        """Name a generation to append to; readers see it only after ``switch_to``."""
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        name = f"g-{stamp}-{uuid.uuid4().hex[:8]}"
-        fs.write_text(self.spark, f"{self.path}/_generations/{name}", name)
-        return name
+        return f"g-{stamp}-{uuid.uuid4().hex[:8]}"
+
+    def switch_to(self, generation: str) -> None:
+        """Let readers see ``generation`` in place of the one before."""
+        fs.write_text(self.spark, f"{self.path}/_generations/{generation}", generation)
 
     def _commit_folder(self, generation: str) -> str:
         return f"{self.path}/{generation}/_commits"
@@ -94,26 +96,36 @@ class TopicTable:
         """Append ``messages`` (columns ``key`` and ``value``; others are ignored).
 
         Returns the commit: its offset range and the message count per partition. An append id
-        that is already committed is not written again, which makes stream retries idempotent.
+        that is already committed is not written again, which makes retries idempotent. Without
+        an id the messages are always written, after whatever other publishers append meanwhile.
         """
         gen = generation or self.generation()
-        if append_id is not None:
-            done = self._commit(gen, append_id) or self._recover(gen, append_id)
-            if done is not None:
-                return done
-        # Only the newest commit is read: it holds the log's end offset.
-        last = self.last_commit(gen)
-        if append_id is None:
-            append_id = 0 if last is None else last["append_id"] + 1
-        base = 0 if last is None else last["end"]
         staged = messages.select("key", "value").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            commit = self._write(staged, gen, append_id, base)
+            while True:
+                self._finish_interrupted(gen)
+                if append_id is not None:
+                    done = self._commit(gen, append_id)
+                    if done is not None:
+                        return done
+                # Only the newest commit is read: it holds the log's end offset.
+                last = self.last_commit(gen)
+                turn = append_id if append_id is not None else 0 if last is None else last["append_id"] + 1
+                commit = self._write(staged, gen, turn, 0 if last is None else last["end"])
+                if commit is not None:
+                    return commit
         finally:
             staged.unpersist()
-        return commit
 
-    def _write(self, staged: DataFrame, gen: str, append_id: int, base: int) -> dict:
+    def _finish_interrupted(self, generation: str) -> None:
+        """Commit appends that were moved into place by a publisher that stopped before their marker."""
+        done = set(self._commit_ids(generation))
+        for name in fs.list_names(self.spark, f"{self.path}/{generation}"):
+            if name.startswith("append=") and int(name[7:]) not in done:
+                self._recover(generation, int(name[7:]))
+
+    def _write(self, staged: DataFrame, gen: str, append_id: int, base: int) -> dict | None:
+        """Write and commit an append; None if another publisher took its id in the meantime."""
         mid = F.monotonically_increasing_id()
         task = F.shiftright(F.col("_mid"), _ROW_BITS)
         part = F.when(
@@ -151,7 +163,7 @@ class TopicTable:
         final = self._append_path(gen, append_id)
         if not fs.rename(self.spark, staging, final):
             fs.remove_own(self.spark, staging)
-            return self._recover(gen, append_id)
+            return None
         commit = {"append_id": append_id, "start": base, "end": total, "path": final, "partitions": per_partition}
         if not fs.write_text(self.spark, f"{self._commit_folder(gen)}/{append_id:012d}", json.dumps(commit)):
             return self._commit(gen, append_id)
@@ -168,7 +180,8 @@ class TopicTable:
         rows = self.spark.read.schema(ENVELOPE_SCHEMA).parquet(final).groupBy("partition").agg(
             F.count(F.lit(1)).alias("n"), F.min("offset").alias("lo"), F.max("offset").alias("hi")
         ).collect()
-        start = min((int(r["lo"]) for r in rows), default=0)
+        before = [i for i in self._commit_ids(generation) if i < append_id]
+        start = min((int(r["lo"]) for r in rows), default=self._commit(generation, before[-1])["end"] if before else 0)
         end = max((int(r["hi"]) + 1 for r in rows), default=start)
         commit = {"append_id": append_id, "start": start, "end": end, "path": final,
                   "partitions": {int(r["partition"]): int(r["n"]) for r in rows}}

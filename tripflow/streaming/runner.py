@@ -42,29 +42,27 @@ def to_table(df: DataFrame, table: EpochTable, checkpoint: str, output_mode: str
 
 def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
     """Wait until every query has stopped; if one fails, stop the others and raise its error."""
-    while any(q.isActive for q in queries):
-        spark.streams.awaitAnyTermination()
-        spark.streams.resetTerminated()
-        failed = [q for q in queries if not q.isActive and q.exception() is not None]
-        if failed:
-            for q in queries:
-                if q.isActive:
-                    q.stop()
-            raise failed[0].exception()
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()
+    _await(spark, queries, lambda: any(q.isActive for q in queries))
 
 
 def await_any(spark: SparkSession, queries: list[StreamingQuery]) -> None:
     """Wait until any query stops, then stop the rest; raise if the one that stopped failed."""
-    spark.streams.awaitAnyTermination()
-    for q in queries:
-        if q.isActive:
-            q.stop()
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()
+    _await(spark, queries, lambda: all(q.isActive for q in queries))
+
+
+def _await(spark: SparkSession, queries: list[StreamingQuery], waiting: Callable[[], bool]) -> None:
+    try:
+        while waiting():
+            for q in queries:
+                q.awaitTermination(0.1)  # raises the error of a failed query
+        for q in queries:
+            if not q.isActive:
+                q.awaitTermination()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+        spark.streams.resetTerminated()
 
 
 def run_to_end(spark: SparkSession, df: DataFrame, table: EpochTable, checkpoint: str, output_mode: str = "append") -> None:
@@ -73,9 +71,15 @@ def run_to_end(spark: SparkSession, df: DataFrame, table: EpochTable, checkpoint
 
 
 def run_batches(query: StreamingQuery, batches: int, done: Callable[[], bool], timeout: float = 600.0) -> None:
-    """Let a running query work until ``done()`` says ``batches`` batches are committed, then stop it."""
+    """Let a running query work until ``done()`` says ``batches`` batches are committed, then stop it.
+
+    Raises TimeoutError if that takes more than ``timeout`` seconds.
+    """
     deadline = time.monotonic() + timeout
-    while time.monotonic() < deadline and query.isActive and not done():
+    while query.isActive and not done():
+        if time.monotonic() > deadline:
+            query.stop()
+            raise TimeoutError(f"{batches} batches were not committed in {timeout} seconds")
         time.sleep(0.2)
     query.stop()
     if query.exception() is not None:

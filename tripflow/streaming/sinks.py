@@ -105,6 +105,7 @@ def to_console(df: DataFrame, output_mode: str = "complete", processing_time: st
     def show(batch: DataFrame, epoch: int) -> None:
         print(f"-------------------------------------------\nBatch: {epoch}\n-------------------------------------------")
         if output_mode == "append":
+            batch.write.format("noop").mode("overwrite").save()  # every row is computed, not only those shown
             batch.show(rows, truncate=False)
             return
         # A stateful batch must be computed in full to commit its state: count it once from a
