@@ -3,8 +3,8 @@
 The automaton reads tokens: a path spells a text with exactly the tokens that merging would give.
 It starts as one state that takes any byte, and each merge (a, b) changes it by one gadget: after
 a now stands a copy of the state that stood there, without its arc for b, and wherever a and b could
-follow each other there is an arc for their union. The copies share what they have in common, so
-the automaton is as large as the list of merges.
+follow each other there is an arc for their union. Only the removed arcs are kept, so the automaton
+is as large as the list of merges.
 """
 
 from __future__ import annotations
@@ -60,72 +60,79 @@ def byte_letters() -> dict[str, int]:
 
 @dataclass
 class Automaton:
-    """``after[token]`` is the state after a token; a state is its ``parent`` without one arc, since merge ``born``."""
+    """States are named for the token just read; -1 is the start.
+
+    A new token stands in the state of its last part at that time, so a state's arcs follow from
+    which were ``removed``, and in which turn, after the token and after its last parts before it.
+    """
 
     name: str
     tokens: dict[bytes, int]
     special: dict[str, int]
     labels: dict[int, bytes]
-    after: dict[int, int]
     left: dict[int, int] = field(default_factory=dict)
+    right: dict[int, int] = field(default_factory=dict)
     made: dict[int, int] = field(default_factory=dict)
-    parent: list[int] = field(default_factory=lambda: [0])
-    removed: list[int] = field(default_factory=lambda: [-1])
-    born: list[int] = field(default_factory=lambda: [0])
+    removed: dict[int, int] = field(default_factory=dict)
     starts: dict[bytes, int] = field(default_factory=dict)  # tokens, and -1 for what only begins one
+    shorter: dict[int, int] = field(default_factory=dict)  # the longest token that begins a token
 
     def merge(self, a: int, b: int, union: int) -> None:
         """Add the gadget for the next merge."""
-        if not self.has_arc(self.after[a], b):
+        if not self.has_arc(a, b):
             del self.tokens[self.labels[union]]  # an earlier merge always takes b apart
             return
-        turn = len(self.born)
-        self.after[union] = self.after[b]
-        self.left[union], self.made[union] = a, turn
-        self.parent.append(self.after[a])
-        self.removed.append(b)
-        self.born.append(turn)
-        self.after[a] = turn
+        turn = len(self.removed) + 1
+        self.left[union], self.right[union], self.made[union] = a, b, turn
+        self.removed[a << 32 | b] = turn
 
     def has_arc(self, state: int, token: int) -> bool:
-        """Whether ``token`` may follow in ``state``: its first part could when the token was made."""
-        while state:
-            if token == self.removed[state]:
-                return False
-            if self.made.get(token, 0) >= self.born[state]:
-                token = self.left[token]
-            else:
-                state = self.parent[state]
+        """Whether ``token`` may follow in ``state``.
+
+        A token got its arc when it was made, if its first part had one then; so neither it nor a
+        first part may have been removed before the next larger one was made.
+        """
+        removed, made, left = self.removed, self.made, self.left
+        until = len(removed) + 1
+        while state >= 0:
+            part, last = token, until
+            while part >= 0:
+                turn = removed.get(state << 32 | part)
+                if turn is not None and turn < until and turn <= last:
+                    return False
+                last, part = made.get(part, 0), left.get(part, -1)
+            until, state = made.get(state, 0), self.right.get(state, -1)
         return True
 
     def encode_word(self, word: bytes, arcs: dict[int, bool]) -> list[int]:
         """The one path that spells ``word``. ``arcs`` is the table of transitions met so far."""
-        starts, after, size = self.starts, self.after, len(word)
-        at, state, path, dead = 0, 0, [], set()
+        starts, shorter, size = self.starts, self.shorter, len(word)
+        at, state, path, dead = 0, -1, [], set()
         while at < size:
-            options = []  # tokens that the text goes on with, longest last
-            for end in range(at + 1, size + 1):
-                token = starts.get(word[at:end])
-                if token is None:
+            token, end = -1, at + 1  # the longest token that the text goes on with
+            while end <= size:
+                known = starts.get(word[at:end])
+                if known is None:
                     break
-                if token >= 0:
-                    options.append((end, token))
+                if known >= 0:
+                    token = known
+                end += 1
             while True:
-                if not options:  # nothing may follow here: take back the token before
-                    options, before, state, token = path.pop()
-                    dead.add((at, token))
-                    at = before
-                    continue
-                end, token = options.pop()
+                while token < 0:  # nothing may follow here: take back the token before
+                    dead.add((at, state))
+                    at, state, token = path.pop()
+                    token = shorter.get(token, -1)
                 key = state << 32 | token
                 arc = arcs.get(key)
                 if arc is None:
                     arc = arcs[key] = self.has_arc(state, token)
-                if arc and (end, token) not in dead:
+                if arc and not (dead and (at + len(self.labels[token]), token) in dead):
                     break
-            path.append((options, at, state, token))
-            at, state = end, after[token]
-        return [token for _, _, _, token in path]
+                token = shorter.get(token, -1)
+            path.append((at, state, token))
+            at += len(self.labels[token])
+            state = token
+        return [token for _, _, token in path]
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text; strings of special tokens become these."""
@@ -162,14 +169,18 @@ def compile_automaton(path: str) -> Automaton:
     special = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
     tokens = {spelled[name]: i for name, i in vocabulary.items() if name not in special}
     automaton = Automaton(
-        os.path.abspath(path), tokens, special, {i: label for label, i in tokens.items()} | {i: s.encode() for s, i in special.items()},
-        {i: 0 for label, i in tokens.items() if len(label) == 1},
+        os.path.abspath(path), tokens, special, {i: label for label, i in tokens.items()} | {i: s.encode() for s, i in special.items()}
     )
+    reached = {i for label, i in tokens.items() if len(label) == 1}
     for pair in content["model"]["merges"]:
         a, b = pair.split(" ") if isinstance(pair, str) else pair
-        if vocabulary[a] in automaton.after and vocabulary[b] in automaton.after:
+        if vocabulary[a] in reached and vocabulary[b] in reached:
             automaton.merge(vocabulary[a], vocabulary[b], vocabulary[a + b])
+            reached.add(vocabulary[a + b])
     automaton.starts = {label[:end]: -1 for label in automaton.tokens for end in range(1, len(label))} | automaton.tokens
+    for label, token in automaton.tokens.items():
+        begins = (automaton.tokens.get(label[:end]) for end in range(len(label) - 1, 0, -1))
+        automaton.shorter[token] = next((i for i in begins if i is not None), -1)
     return automaton
 
 
