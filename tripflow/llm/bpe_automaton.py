@@ -32,11 +32,11 @@ REMEMBERED = 150_000  # recent words whose tokens a worker keeps, and as many ol
 
 @dataclass
 class Known:
-    """What a worker has encoded: the tokens of recent and older words, and whether arcs exist."""
+    """What a worker has encoded: the tokens of recent and older words, and the transitions taken."""
 
     words: dict[str, bytes] = field(default_factory=dict)
     older: dict[str, bytes] = field(default_factory=dict)
-    arcs: dict[int, bool] = field(default_factory=dict)
+    arcs: dict[int, int] = field(default_factory=dict)
 
     def remember(self, word: str, ids: bytes) -> bytes:
         if len(self.words) >= REMEMBERED:
@@ -104,10 +104,14 @@ class Automaton:
             until, state = made.get(state, 0), self.right.get(state, -1)
         return True
 
-    def encode_word(self, word: bytes, arcs: dict[int, bool]) -> list[int]:
-        """The one path that spells ``word``. ``arcs`` is the table of transitions met so far."""
-        starts, shorter, size = self.starts, self.shorter, len(word)
-        at, state, path, dead = 0, -1, [], set()
+    def encode_word(self, word: bytes, arcs: dict[int, int]) -> list[int]:
+        """The one path that spells ``word``.
+
+        ``arcs`` is the table of transitions met so far: for a state and the longest token that the
+        text goes on with, the longest token that may follow there and begins that one.
+        """
+        starts, shorter, labels, size = self.starts, self.shorter, self.labels, len(word)
+        at, state, path, dead = 0, -1, [], None
         while at < size:
             token, end = -1, at + 1  # the longest token that the text goes on with
             while end <= size:
@@ -119,19 +123,23 @@ class Automaton:
                 end += 1
             while True:
                 while token < 0:  # nothing may follow here: take back the token before
+                    dead = dead or set()
                     dead.add((at, state))
                     at, state, token = path.pop()
-                    token = shorter.get(token, -1)
+                    token = shorter[token]
                 key = state << 32 | token
                 arc = arcs.get(key)
                 if arc is None:
-                    arc = arcs[key] = self.has_arc(state, token)
-                if arc and not (dead and (at + len(self.labels[token]), token) in dead):
+                    arc = token
+                    while arc >= 0 and not self.has_arc(state, arc):
+                        arc = shorter[arc]
+                    arcs[key] = arc
+                if arc >= 0 and not (dead and (at + len(labels[arc]), arc) in dead):
                     break
-                token = shorter.get(token, -1)
-            path.append((at, state, token))
-            at += len(self.labels[token])
-            state = token
+                token = shorter[arc] if arc >= 0 else -1
+            path.append((at, state, arc))
+            at += len(labels[arc])
+            state = arc
         return [token for _, _, token in path]
 
     def encode(self, text: str) -> np.ndarray:
@@ -151,7 +159,7 @@ class Automaton:
             found += ids
         return np.frombuffer(b"".join(found), np.int32)
 
-    def _ids(self, word: str, arcs: dict[int, bool]) -> bytes:
+    def _ids(self, word: str, arcs: dict[int, int]) -> bytes:
         return np.array(self.encode_word(word.encode(), arcs), np.int32).tobytes()
 
     def decode(self, ids: list[int]) -> str:
@@ -203,7 +211,7 @@ def decode(encoded: DataFrame, automaton: Automaton) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 200) for b in batches for at in range(0, len(b), 200)):
-            texts = [automaton.decode(ids.values.to_pylist()) if ids.is_valid else None for ids in batch.column("tokens")]
+            texts = [automaton.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in batch.column("tokens")]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
