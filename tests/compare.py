@@ -8,7 +8,7 @@ import math
 import duckdb
 import pyarrow as pa
 
-TABLES = ["trip_records", "ride_messages", "ride_lines", "schema_versions"]
+TABLES = ["trip_records", "ride_messages", "ride_lines", "schema_versions", "ride_arrivals"]
 
 
 def _canon(v):
