@@ -162,9 +162,10 @@ class Automaton:
     def _ids(self, word: str, arcs: dict[int, int]) -> bytes:
         return np.array(self.encode_word(word.encode(), arcs), np.int32).tobytes()
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that the arcs' labels spell; bytes that are no UTF-8 are replaced."""
-        return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", "replace")
+
+def spelled(labels: dict[int, bytes], ids: list[int]) -> str:
+    """The text that the labels of arcs spell; bytes that are no UTF-8 are replaced."""
+    return b"".join(map(labels.__getitem__, ids)).decode("utf-8", "replace")
 
 
 def compile_automaton(path: str) -> Automaton:
@@ -173,9 +174,9 @@ def compile_automaton(path: str) -> Automaton:
         content = json.load(file)
     letters = byte_letters()
     vocabulary = content["model"]["vocab"]
-    spelled = {name: bytes(letters[c] for c in name) for name in vocabulary}
+    written = {name: bytes(letters[c] for c in name) for name in vocabulary}
     special = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
-    tokens = {spelled[name]: i for name, i in vocabulary.items() if name not in special}
+    tokens = {written[name]: i for name, i in vocabulary.items() if name not in special}
     automaton = Automaton(
         os.path.abspath(path), tokens, special, {i: label for label, i in tokens.items()} | {i: s.encode() for s, i in special.items()}
     )
@@ -208,10 +209,11 @@ def encode(docs: DataFrame, automaton: Automaton) -> DataFrame:
 
 def decode(encoded: DataFrame, automaton: Automaton) -> DataFrame:
     """Add ``text``, spelled by ``tokens``, to doc_id and tokens; null tokens give a null text."""
+    labels = automaton.labels  # all that decoding tasks need to hold
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 200) for b in batches for at in range(0, len(b), 200)):
-            texts = [automaton.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in batch.column("tokens")]
+            texts = [spelled(labels, ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in batch.column("tokens")]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
