@@ -119,6 +119,34 @@ def test_license_notices_are_found_anywhere(spark):
     assert min(r.doc_id for r in rows) == 3
 
 
+def test_licenses_get_their_own_names(spark):
+    grant = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    gpl2, gpl3 = grant.format("program", "General Public License", "2"), grant.format("program", "General Public License", "3")
+    whole = next(text for name, text in license_scan.NOTICES if name == "GPL-3.0-only")
+    texts = {
+        gpl2: {"GPL-2.0-or-later"},
+        gpl3: {"GPL-3.0-or-later"},
+        f"{gpl2} {gpl3}": {"GPL-2.0-or-later", "GPL-3.0-or-later"},
+        grant.format("library", "Lesser General Public License", "2.1"): {"LGPL-2.1-or-later"},
+        grant.format("program", "Lesser General Public License", "3"): {"LGPL-3.0-or-later"},
+        grant.format("program", "Affero General Public License", "3"): {"AGPL-3.0-or-later"},
+        whole: {"GPL-3.0-only"},
+        "Licensed under the MIT license.": {"MIT"},
+        "Licensed under MIT": {"MIT"},
+        "Use it under the GNU GPL v2 or later.": {"GPL-2.0-or-later"},
+        next(text for name, text in license_scan.NOTICES if name == "BSD-2-Clause"): {"BSD-2-Clause"},
+        next(text for name, text in license_scan.NOTICES if name == "BSD-3-Clause").replace("copyright holder nor", "University nor"): {"BSD-3-Clause"},
+    }
+    rows = license_scan.scan_licenses(_docs(spark, list(texts)), spark.createDataFrame(license_scan.NOTICES, "license string, text string")).collect()
+    assert [{r.license for r in rows if r.doc_id == i} for i in range(len(texts))] == list(texts.values())
+
+
+def test_license_tags_are_read(spark):
+    texts = [None, "no tag", "// SPDX-License-Identifier: MIT", "a b\n# spdx-license-identifier: (GPL-2.0+ WITH Classpath-exception-2.0 OR Apache-2.0)\nimport x", "SPDX-License-Identifier:"]
+    rows = license_scan.tagged_licenses(_docs(spark, texts)).collect()
+    assert {(r.doc_id, r.license, r.at_word) for r in rows} == {(2, "MIT", 0), (3, "GPL-2.0-or-later", 2), (3, "Apache-2.0", 2)}
+
+
 def test_passages_are_the_maximal_scoring_runs():
     def best(scores, start, end):  # the definition: take the best run, then look left and right of it
         runs = [(sum(scores[a:b]), -(b - a), -a, a, b) for a in range(start, end) for b in range(a + 1, end + 1)]

@@ -2,35 +2,26 @@
 
 Texts and templates are sets of word shingles. Text is cut into overlapping windows of about the
 templates' lengths; a window and a template that share a MinHash value in some band are compared
-exactly. Everything runs in Spark's own functions.
+exactly, shingles in their order. Where templates overlap, the passage counts for the closest one.
+SPDX tags are read as they stand. Everything runs in Spark's own functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.common import table
+from tripflow.llm.common import saved, table
+from tripflow.llm.license_notices import license_notices
 
 SHINGLE = 5  # words
-BANDS = 24  # of one value each: a window in which a template makes up 0.4 of what could be a license is missed once in 200,000 times
-CONTAINED = 0.8  # of a template's shingles that must be in a window
-
-# Usual notices of widely used licenses, by SPDX identifier.
-NOTICES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-]
+BANDS = 56  # of one value each: a window in which a template makes up 0.2 of what could be a license is missed once in 250,000 times
+CONTAINED = 0.8  # of a template's shingles that must be in a passage
+SHORT = 20  # shingles; templates with fewer must be there whole, as one or two of them tell versions apart
+
+NOTICES = license_notices()
+TAG = "(?i)SPDX-License-Identifier:"
+_TERM = r"\(*[A-Za-z0-9][A-Za-z0-9.+:-]*\)*"
 
 
 def _within(value: Column, use) -> Column:
@@ -42,13 +33,10 @@ def _words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
 
 
-def _shingle(words: Column, at: Column) -> Column:
-    return F.xxhash64(*[words[at + k] for k in range(SHINGLE)])
-
-
-def _places(words: Column) -> Column:
-    """Where shingles start."""
-    return F.when(F.size(words) >= SHINGLE, F.sequence(F.lit(0), F.size(words) - SHINGLE)).otherwise(F.array().cast("array<int>"))
+def _shingles(words: Column, width: int = SHINGLE) -> Column:
+    """Where shingles of ``width`` words start, and their hashes."""
+    places = F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width)).otherwise(F.array().cast("array<int>"))
+    return F.transform(places, lambda i: F.struct(i.alias("at"), F.xxhash64(*[words[i + k] for k in range(width)]).alias("shingle")))
 
 
 def _bands(shingles: Column) -> Column:
@@ -62,42 +50,92 @@ def scan_licenses(docs: DataFrame, notices: DataFrame) -> DataFrame:
     """Find the ``notices`` (license, text) in the texts of ``docs`` (doc_id, text).
 
     Returns one row for each document and license found: doc_id, license, containment (the largest
-    share of a notice's shingles that one window holds) and at_word (where the first such window
-    has its first match). Case and punctuation do not matter. Notices of fewer than five words
-    match nothing, like null and empty texts; rows that repeat a doc_id count as one document. The
-    notices are sent to every task, so there should be thousands of them at most.
+    share of a notice's shingles that one passage holds) and at_word (where the first such passage
+    has its first match). Case and punctuation do not matter. A notice of fewer than five words is
+    one shingle; null and empty texts match nothing. Of notices that match the same passage only the
+    license of the closest is reported. Rows that repeat a doc_id count as one document. The notices
+    are sent to every task, so there should be thousands of them at most.
     """
-    templates = notices.select("license", _within(_words(F.col("text")), lambda w: F.array_distinct(F.transform(_places(w), lambda i: _shingle(w, i)))).alias("wanted"))
-    templates = templates.where("size(wanted) > 0").withColumn("span", F.pow(F.lit(2), F.ceil(F.log2(F.size("wanted")))).cast("int")).collect()
+    words = notices.select("license", _words(F.col("text")).alias("words")).where("words[0] <> ''").distinct()
+    width = F.least(F.size("words"), F.lit(SHINGLE))
+    pieces = F.coalesce(*[F.when(width == k, _shingles(F.col("words"), k)) for k in range(1, SHINGLE + 1)])
+    templates = [
+        (number, row["license"], row["width"], list({p["shingle"]: p["at"] for p in reversed(row["pieces"])}.items()))
+        for number, row in enumerate(words.select("license", width.alias("width"), pieces.alias("pieces")).collect())
+    ]
     if not templates:
         return docs.select("doc_id", F.lit("").alias("license"), F.lit(0.0).alias("containment"), F.lit(0).alias("at_word")).limit(0)
-    known = sorted({s for t in templates for s in t["wanted"]})
-    spans = sorted({t["span"] for t in templates})
-    templates = docs.sparkSession.createDataFrame(templates)
+    spans = sorted({1 << (len(t[3]) - 1).bit_length() for t in templates})
+    widths = sorted({t[2] for t in templates})
+    templates = docs.sparkSession.createDataFrame(
+        [(n, name, 1 << (len(p) - 1).bit_length(), len(p), [s for s, _ in p], [at for _, at in p]) for n, name, _, p in templates],
+        "template int, license string, span int, size int, wanted array<long>, places array<int>",
+    )
+    offsets = templates.select("template", "license", "size", F.explode(F.arrays_zip("wanted", "places")).alias("p")).select(
+        "template", "license", "size", F.col("p.wanted").alias("shingle"), F.col("p.places").alias("offset")
+    )
 
     # Only shingles of some template can make a window similar to one.
-    hits = _within(
-        _words(F.col("text")),
-        lambda w: F.transform(F.filter(_places(w), lambda i: _shingle(w, i).isin(known)), lambda i: F.struct(i.alias("at"), _shingle(w, i).alias("shingle"))),
+    hits = _within(_words(F.col("text")), lambda w: F.concat(*[_shingles(w, k) for k in widths]))
+    found = saved(
+        docs.select("doc_id", F.explode(hits).alias("hit")).select("doc_id", "hit.*")
+        .join(F.broadcast(offsets.select("shingle").distinct()), "shingle", "left_semi").distinct()
     )
-    found = docs.select("doc_id", F.explode(hits).alias("hit")).select("doc_id", "hit.*")
     # Windows of twice a span begin at every span, so that each passage of a span is whole in one.
     windows = (
         found.select("*", F.explode(F.array(*map(F.lit, spans))).alias("span"))
         .select("*", F.explode(F.array(F.floor(F.col("at") / F.col("span")), F.floor(F.col("at") / F.col("span")) - 1)).alias("window"))
-        .groupBy("doc_id", "span", "window").agg(F.collect_set("shingle").alias("shingles"), F.min("at").alias("at"))
+        .groupBy("doc_id", "span", "window").agg(F.collect_set("shingle").alias("shingles"))
     )
     met = (
-        windows.select("*", _bands(F.col("shingles")))
-        .join(F.broadcast(templates.select("*", _bands(F.col("wanted")))), ["span", "band", "value"])
+        windows.select("doc_id", "span", *[_bands(F.col("shingles"))])
+        .join(F.broadcast(templates.select("template", "span", _bands(F.col("wanted")))), ["span", "band", "value"])
+        .select("doc_id", "template").distinct()
+    )
+    # Shingles of one passage lie as far from its start as in the template, but for words put in or left out.
+    slack = F.greatest(F.lit(4), F.floor(F.col("size") / 5))
+    start = F.floor((F.col("at") - F.col("offset")) / slack)
+    passage = ["doc_id", "template", "license", "size", "start"]
+    matched = (
+        found.join(F.broadcast(offsets), "shingle").join(met, ["doc_id", "template"])
+        .select("*", F.explode(F.array(start, start - 1)).alias("start"))
+        .groupBy(*passage).agg(F.count_distinct("shingle").alias("held"), F.collect_set("at").alias("places"))
+        .where((F.col("held") == F.col("size")) | ((F.col("size") >= SHORT) & (F.col("held") >= CONTAINED * F.col("size"))))
     )
-    share = F.size(F.array_intersect("shingles", "wanted")) / F.size("wanted")
+    # The closest template has most shingles there and fewest that are not.
+    closest = F.max(F.struct(2 * F.col("held") - F.col("size"), "license")).over(Window.partitionBy("doc_id", "at"))["license"]
     return (
-        met.select("doc_id", "license", share.alias("containment"), "at").where(F.col("containment") >= CONTAINED)
-        .groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.min("at").alias("at_word"))
+        matched.select(*passage, "held", F.explode("places").alias("at")).withColumn("own", (closest == F.col("license")).cast("int"))
+        .groupBy(*passage, "held").agg(F.avg("own").alias("own"), F.min("at").alias("at")).where("own >= 0.5")
+        .groupBy("doc_id", "license").agg(F.max(F.col("held") / F.col("size")).alias("containment"), F.min("at").alias("at_word"))
+    )
+
+
+def tagged_licenses(docs: DataFrame) -> DataFrame:
+    """The licenses that SPDX tags in the texts of ``docs`` (doc_id, text) name: doc_id, license, containment (1) and at_word.
+
+    Each license of an expression counts; exceptions after WITH do not. The identifiers GPL-2.0 and
+    GPL-2.0+, and others of that family, get their present names.
+    """
+    parts = docs.where(F.col("text").rlike(TAG)).select("doc_id", F.split("text", TAG).alias("parts"))
+    count = lambda part: F.size(F.filter(_words(part), lambda w: w != "")) + 3  # the tag's own words
+    parts = parts.select("doc_id", "parts", F.transform("parts", count).alias("counts")).select("doc_id", "counts", F.posexplode("parts").alias("part", "text")).where("part > 0")
+    expression = F.regexp_extract("text", rf"^[ \t]*({_TERM}(?:[ \t]+(?:AND|OR|WITH|and|or|with)[ \t]+{_TERM})*)", 1)
+    names = F.split(F.regexp_replace(F.regexp_replace(expression, rf"(?i)[ \t]+WITH[ \t]+{_TERM}", ""), r"[()]", ""), r"(?i)[ \t]+(?:AND|OR)[ \t]+")
+    name = F.regexp_replace("name", r"[.:-]+$", "")
+    name = F.regexp_replace(name, r"(?i)^((?:A|L)?GPL-[0-9.]+)\+$", "$1-or-later")
+    name = F.regexp_replace(name, r"(?i)^((?:A|L)?GPL-[0-9.]+)$", "$1-only")
+    at = F.aggregate(F.slice("counts", 1, F.col("part")), F.lit(0), lambda a, b: a + b) - 3
+    return (
+        parts.select("doc_id", at.alias("at"), F.explode(names).alias("name")).select("doc_id", "at", name.alias("license")).where("license <> ''")
+        .groupBy("doc_id", "license").agg(F.lit(1.0).alias("containment"), F.min("at").alias("at_word"))
     )
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """Usual license notices in all documents."""
-    return scan_licenses(table(spark, folder, "documents", "doc_id", "text"), spark.createDataFrame(NOTICES, "license string, text string"))
+    """License notices and SPDX tags in all documents."""
+    docs = table(spark, folder, "documents", "doc_id", "text")
+    notices = scan_licenses(docs, spark.createDataFrame(NOTICES, "license string, text string"))
+    return notices.union(tagged_licenses(docs)).groupBy("doc_id", "license").agg(
+        F.max("containment").alias("containment"), F.min("at_word").alias("at_word")
+    )
