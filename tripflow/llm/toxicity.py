@@ -101,12 +101,18 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _measured(model: Toxicity):
+    """Length, best passage and evidence of labelled documents, as they are scored later."""
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, offsets, *_ = _buckets(batch)
             scores = model.words[words]
-            found = [sorted((p[2] for p in passages(scores[a:b])), reverse=True)[:100] for a, b in zip(offsets[:-1], offsets[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(np.diff(offsets)), pa.array(found, pa.list_(pa.float64()))], ["toxic", "length", "scores"])
+            found = [np.array([p[2] for p in passages(scores[a:b])]) for a, b in zip(offsets[:-1], offsets[1:])]
+            best = [float(f.max(initial=0.0)) for f in found]
+            sums = [evidence(model.excess(f, n)) for f, n in zip(found, np.diff(offsets))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("toxic"), pa.array(np.diff(offsets)), pa.array(best, pa.float64()), pa.array(sums, pa.float64())], ["toxic", "length", "best", "evidence"]
+            )
 
     return measure
 
@@ -139,12 +145,12 @@ def fit_toxicity(labelled: DataFrame) -> Toxicity:
 
     share = min(1.0, SAMPLE / max(labelled.select("doc_id").count(), 1))
     rows = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) < share * 1_000_000)
-    rows = rows.mapInArrow(_measured(model), "toxic int, length long, scores array<double>").toArrow().to_pylist()
-    most = np.array([(r["length"], max(r["scores"], default=0.0)) for r in rows if not r["toxic"]]).reshape(-1, 2)
+    measured = lambda: rows.mapInArrow(_measured(model), "toxic int, length long, best double, evidence double")
+    most = np.array([(r["length"], r["best"]) for r in measured().where("toxic = 0").select("length", "best").toArrow().to_pylist()]).reshape(-1, 2)
     if len(most):
         model.scale = len(most) / max(float((most[:, 0] * np.exp(-model.rate * most[:, 1])).sum()), 1e-9)
-    x = np.array([evidence(model.excess(np.array(r["scores"]), r["length"])) for r in rows])
-    model.slope, model.offset = _logistic(x, np.array([r["toxic"] for r in rows], float))
+    found = measured().select("evidence", "toxic").toArrow()  # again, as evidence depends on the scale
+    model.slope, model.offset = _logistic(found["evidence"].to_numpy(), found["toxic"].to_numpy().astype(float))
     return model
 
 
