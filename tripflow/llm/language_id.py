@@ -24,7 +24,7 @@ WIDTHS = (2, 3, 4)  # bytes that a filter spans
 FILTERS = 16  # of each width
 EMBEDDED = 8  # numbers that stand for a byte
 SAMPLE = 4_000  # windows that the network learns from, about as many of each language
-LANGUAGES = 200  # of those with the most documents, learned at most
+EACH = 100  # windows of each language, where SAMPLE holds fewer and the language has them
 UNDETERMINED = "und"
 
 _MASK = np.repeat(np.arange(max(WIDTHS))[:, None] < np.repeat(WIDTHS, FILTERS), EMBEDDED, axis=0).astype(np.float32)
@@ -120,18 +120,21 @@ def fit_languages(texts: list[str], languages: list[str], seed: int = 5, passes:
 
 
 def training_windows(docs: DataFrame) -> tuple[list[str], list[str]]:
-    """A bounded sample of ``docs`` (doc_id, text, lang): one stretch from anywhere in each text, and its language."""
+    """A sample of ``docs`` (doc_id, text, lang): one stretch from anywhere in each text, and its language.
+
+    Every language that occurs is in it. Its size follows the number of languages, not of documents.
+    """
     docs = docs.where("text rlike '\\\\p{L}' and lang is not null").select("doc_id", "text", "lang")
-    counts = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    counts = docs.groupBy("lang").count().collect()
     if not counts:
         return [], []
-    each = F.create_map(*[F.lit(x) for row in counts for x in (row["lang"], float(row["count"]))])
+    counts = docs.sparkSession.createDataFrame(counts, "lang string, count long")
     chance = lambda seed: F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
     start = 1 + F.floor(chance(1) * F.greatest(F.length("text") - WINDOW, F.lit(0)))
     rows = (
-        docs.where(each[F.col("lang")].isNotNull())
-        .select((chance(2) * each[F.col("lang")]).alias("order"), "lang", F.substring("text", start.cast("int"), F.lit(WINDOW)).alias("text"))
-        .orderBy("order").limit(SAMPLE).toArrow()
+        docs.join(F.broadcast(counts), "lang")
+        .select((chance(2) * F.col("count")).alias("order"), "lang", F.substring("text", start.cast("int"), F.lit(WINDOW)).alias("text"))
+        .orderBy("order").limit(max(SAMPLE, EACH * counts.count())).toArrow()
     )
     return rows["text"].to_pylist(), rows["lang"].to_pylist()
 
