@@ -26,6 +26,7 @@ EMBEDDED = 8  # numbers that stand for a byte
 SAMPLE = 4_000  # windows that the network learns from, about as many of each language
 EACH = 100  # windows of each language, where SAMPLE holds fewer and the language has them
 UNDETERMINED = "und"
+SURE = 0.9  # share from which a predicted language overrules the given one
 
 _MASK = np.repeat(np.arange(max(WIDTHS))[:, None] < np.repeat(WIDTHS, FILTERS), EMBEDDED, axis=0).astype(np.float32)
 
@@ -166,7 +167,11 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
 
 
 def with_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
-    """The rows of ``docs`` (text, lang and any others) with a letter; a null lang becomes the predicted one."""
+    """The rows of ``docs`` (text, lang and any others) with a letter, and their language.
+
+    The predicted language replaces a null lang, and a wrong one where the network is sure. A lang
+    that the network has not learned stays.
+    """
     docs = docs.where(F.col("text").rlike(r"\p{L}"))
     if network is None:
         return docs
@@ -174,8 +179,10 @@ def with_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            names, _ = network.identify(batch.column("text"))
-            yield batch.set_column(place, "lang", pc.coalesce(batch.column("lang"), names))
+            names, shares = network.identify(batch.column("text"))
+            given = batch.column("lang")
+            judged = pc.and_(pc.greater_equal(shares, SURE), pc.is_in(given, value_set=pa.array(network.languages)))
+            yield batch.set_column(place, "lang", pc.if_else(pc.or_(pc.is_null(given), judged), names, given))
 
     return docs.mapInArrow(fill, docs.schema)
 
