@@ -79,11 +79,12 @@ def in_blocks(members: DataFrame, key: str, blocks: DataFrame) -> DataFrame:
 def meeting(listed: DataFrame, block: int) -> DataFrame:
     """Members (``doc``) of every ``value`` that several have, in blocks of about ``block`` rows.
 
-    Values with the same members bring the same documents together, so one of them is enough.
+    Values with the same members bring the same documents together, so one of them is enough. Two
+    independent hashes over the members tell lists apart.
     """
     lists = (
-        listed.groupBy("value").agg(F.count("*").alias("n"), F.sum(F.xxhash64("doc") % (1 << 40)).alias("members"))
-        .where("n > 1").groupBy("n", "members").agg(F.min("value").alias("value"))
+        listed.groupBy("value").agg(F.count("*").alias("n"), F.sum(F.xxhash64("doc") % (1 << 40)).alias("members"), F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("mixed"))
+        .where("n > 1").groupBy("n", "members", "mixed").agg(F.min("value").alias("value"))
         .select("value", F.ceil(F.col("n") / block).alias("blocks"))
     )
     return in_blocks(listed, "value", lists).select("value", "low", "high", "doc")
