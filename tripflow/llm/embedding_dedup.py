@@ -8,6 +8,7 @@ Vectors that meet in a bucket are compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 from tripflow.llm.common import components, in_blocks, meeting, saved, spanning_links, table
 from tripflow.llm.vectors import matrix, unit, usable
 
-TABLES = 10  # with these settings two vectors of cosine 0.9 miss each other once in some 5,000 times
+TABLES = 10  # at least
+MISSED = 1 / 5_000  # of the pairs just at the wanted cosine that share no bucket
+TRIALS = 4_000  # made-up pairs that tell how often one table brings such a pair together
 HASHES = 3
 PROBES = 4  # buckets visited in each table besides the vector's own
 BLOCK = 4_000  # vectors compared in one task
@@ -34,13 +37,26 @@ def hadamard(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt(width)
 
 
-def buckets(x: np.ndarray, seed: int = 11) -> np.ndarray:
-    """The buckets of each row of unit vectors: TABLES * (1 + PROBES) numbers."""
+@lru_cache
+def tables_for(length: int, cosine: float) -> int:
+    """How many tables vectors of ``length`` need so that only MISSED of the pairs at ``cosine`` share no bucket."""
+    rng = np.random.default_rng(length)
+    x, y = unit(rng.normal(size=(TRIALS, length))), rng.normal(size=(TRIALS, length))
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y /= np.maximum(np.linalg.norm(y, axis=1, keepdims=True), 1e-9)
+    y = cosine * x + np.sqrt(max(0.0, 1 - cosine**2)) * y
+    met = (buckets(x, 1)[:, :, None] == buckets(y, 1)[:, None]).any(axis=(1, 2)).mean()
+    met = np.clip(met, 1 / TRIALS, 1 - 1 / TRIALS)
+    return max(TABLES, int(np.ceil(np.log(MISSED) / np.log(1 - met))))
+
+
+def buckets(x: np.ndarray, tables: int, seed: int = 11) -> np.ndarray:
+    """The buckets of each row of unit vectors: tables * (1 + PROBES) numbers."""
     width = 1 << max(2, (x.shape[1] - 1).bit_length())
     rng = np.random.default_rng(seed + x.shape[1])
     x = np.pad(x, ((0, 0), (0, width - x.shape[1])))
     found = []
-    for t in range(TABLES):
+    for t in range(tables):
         axes, losses = [], []
         for _ in range(HASHES):
             turned = x
@@ -59,14 +75,17 @@ def buckets(x: np.ndarray, seed: int = 11) -> np.ndarray:
     return np.concatenate(found, axis=1)
 
 
-def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lengths = batch.column("embedding").value_lengths().to_numpy()
-        for length in np.unique(lengths):
-            rows = batch.filter(pa.array(lengths == length))
-            values = buckets(unit(matrix(rows.column("embedding"))))
-            ids = np.repeat(rows.column("doc").to_numpy(), values.shape[1])
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(values.ravel())], ["doc", "value"])
+def _hashed(cosine: float):
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch.column("embedding").value_lengths().to_numpy()
+            for length in np.unique(lengths).tolist():
+                rows = batch.filter(pa.array(lengths == length))
+                values = buckets(unit(matrix(rows.column("embedding"))), tables_for(length, cosine))
+                ids = np.repeat(rows.column("doc").to_numpy(), values.shape[1])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(values.ravel())], ["doc", "value"])
+
+    return hashed
 
 
 def _equal_lengths(group: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -122,7 +141,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame
         vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
         .groupBy("embedding").agg(F.min("vec_id").alias("doc"), F.count("*").alias("copies"))
     )
-    listed = texts.select("doc", "embedding").mapInArrow(_hashed, f"doc {kind}, value long").distinct()
+    listed = texts.select("doc", "embedding").mapInArrow(_hashed(cosine), f"doc {kind}, value long").distinct()
     met = meeting(listed, BLOCK).join(texts.drop("copies"), "doc")
     groups = saved(components(met.groupBy("value", "low", "high").applyInArrow(_connected(cosine), f"a {kind}, b {kind}")))
 
