@@ -64,13 +64,14 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, evenness: flo
     rows = docs.select(F.struct("*").alias("doc"), "doc_id", "source")
     chance = uniform("doc_id", seed=seed)
     copies = F.size(F.filter("steps", lambda step: step <= chance))
+    kept = [F.col("doc").getField(c).alias(c) for c in docs.columns if c != "copy"]
     return (
         rows.join(rates, F.col("source").eqNullSafe(F.col("of")))
         .select("doc", "doc_id", copies.alias("copies")).where("copies > 0")
         .select("doc", "doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("number"))
         .withColumn("place", F.xxhash64(F.lit(seed + 1), "doc_id", "number"))
         .repartition("place").sortWithinPartitions("place")
-        .select("doc.*", "number").withColumn("copy", F.col("number")).select(*[c for c in docs.columns if c != "copy"], "copy")
+        .select(*kept, F.col("number").alias("copy"))
     )
 
 
