@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,13 +37,25 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
+def labelled_sample(labels: DataFrame, column: str, size: int) -> DataFrame:
+    """About ``size`` of the ids that have a 0 or 1 in ``column`` and aren't held out: doc_id, ``column``.
+
+    All of them if there are fewer. Small enough to send to every task, so that texts are picked
+    where they are read. An id with several labels counts as 1 if any of them is.
+    """
+    known = labels.select("doc_id", F.col(column).cast("int").alias(column)).where(F.col(column).isin(0, 1) & ~held_out(F.col("doc_id")))
+    share = min(1.0, size / max(known.count(), 1))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit(29)), F.lit(1 << 30)) < share * (1 << 30))
+    return F.broadcast(chosen.groupBy("doc_id").agg(F.max(column).alias(column)))
+
+
 def components(links: DataFrame) -> DataFrame:
     """The connected components of undirected ``links`` (a, b): node, component.
 
     ``component`` is the smallest node reachable. Nodes without links are absent. Alternates
     the large-star and small-star steps, each of which hangs nodes below a smaller neighbour,
-    until every node hangs below the smallest of its component. Hubs are reduced by partial
-    aggregates, so a node with very many links is never gathered in one task.
+    until every node hangs below the smallest of its component. Partial aggregates reduce hubs;
+    their links then meet one row in a join, which adaptive execution splits where a hub is large.
     """
     edges = saved(
         links.where("a <> b").select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).distinct()
@@ -90,6 +102,36 @@ def meeting(listed: DataFrame, block: int) -> DataFrame:
     return in_blocks(listed, "value", lists).select("value", "low", "high", "doc")
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by ``keys`` in tables that hold whole groups of equal keys, and where the groups start.
+
+    A table holds at least a batch, however small its groups are, and never more than a batch and a group.
+    """
+
+    def cut(rows: pa.Table) -> np.ndarray:
+        changes = np.zeros(len(rows), bool)
+        changes[:1] = True
+        for key in keys:
+            values = rows[key].to_numpy()
+            changes[1:] |= values[1:] != values[:-1]
+        return np.flatnonzero(changes)
+
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        if rest and all(rest[-1].column(k)[-1] == batch.column(k)[-1] for k in keys):
+            rest.append(batch)
+            continue
+        rows = pa.Table.from_batches([*rest, batch])
+        starts = cut(rows)
+        if len(starts) > 1:
+            yield rows.slice(0, starts[-1]), starts[:-1]
+        rest = rows.slice(starts[-1]).to_batches()
+    if rest:
+        yield pa.Table.from_batches(rest), np.zeros(1, np.int64)
+
+
 def spanning_links(ids: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]) -> pa.Table:
     """Links (a, b) that connect ``ids`` just as all their links would.
 

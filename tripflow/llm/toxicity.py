@@ -16,14 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.common import held_out, table
+from tripflow.llm.common import held_out, labelled_sample, saved, table
 from tripflow.llm.shingles import NO_LETTER, slices, text_bytes, word_hashes
 
 BUCKETS = 1 << 18  # words are counted by hash, so that the model's size does not follow the vocabulary
 PRIOR = 0.01  # weight of the prior, as a share of all counted words
 GAP = 0.25  # what a neutral word costs a passage
 MISSING = 20.0  # nats below chance of a document without any passage
-SAMPLE = 20_000  # documents, at most some more, that calibrate the scores
+LABELLED = 200_000  # labelled documents, at most some more, whose words are counted
+SAMPLE = 20_000  # of these, as many calibrate the scores
 
 
 @dataclass
@@ -120,7 +121,7 @@ def _measured(model: Toxicity):
 def fit_toxicity(labelled: DataFrame) -> Toxicity:
     """Learn from ``labelled`` (doc_id, text, toxic: 0 or 1). Words are counted over all its rows.
 
-    Rows whose text or label is null are left out. Without toxic or without other documents, the
+    The texts that calibrate the scores are kept in the shared folder, as they are read twice. Rows whose text or label is null are left out. Without toxic or without other documents, the
     model finds nothing toxic.
     """
     labelled = labelled.select("doc_id", "text", "toxic").where("text is not null and toxic in (0, 1)")
@@ -144,7 +145,7 @@ def fit_toxicity(labelled: DataFrame) -> Toxicity:
     model.rate = high
 
     share = min(1.0, SAMPLE / max(labelled.select("doc_id").count(), 1))
-    rows = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) < share * 1_000_000)
+    rows = saved(labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) < share * 1_000_000))
     measured = lambda: rows.mapInArrow(_measured(model), "toxic int, length long, best double, evidence double")
     most = np.array([(r["length"], r["best"]) for r in measured().where("toxic = 0").select("length", "best").toArrow().to_pylist()]).reshape(-1, 2)
     if len(most):
@@ -201,22 +202,26 @@ def score_toxicity(docs: DataFrame, model: Toxicity) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, model: Toxicity, least: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` (text and any other columns) whose score is below ``least``."""
+    """The rows of ``docs`` (text and any other columns) whose score is below ``least``.
 
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+    Null and empty texts hold no toxic passage and stay.
+    """
+
+    @F.arrow_udf("double")
+    def toxic(texts: pa.Array) -> pa.Array:
+        found = []
+        for batch in slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])])):
             words, offsets, *_ = _buckets(batch)
             scores = model.words[words]
-            found = [evidence(model.excess(np.array([p[2] for p in passages(scores[a:b])]), b - a)) for a, b in zip(offsets[:-1], offsets[1:])]
-            yield batch.filter(pa.array(model.probability(np.array(found)) < least))
+            found += [evidence(model.excess(np.array([p[2] for p in passages(scores[a:b])]), b - a)) for a, b in zip(offsets[:-1], offsets[1:])]
+        return pa.array(model.probability(np.array(found, float)), pa.float64())
 
-    return docs.mapInArrow(clean, docs.schema)
+    return docs.where(toxic("text") < least)
 
 
 def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labelled texts that a model may learn from; a null or repeated label is left out."""
-    known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    return docs.select("doc_id", "text").where(~held_out(F.col("doc_id"))).join(known.where(~held_out(F.col("doc_id"))), "doc_id")
+    """Texts that a model may learn from, with their labels: about LABELLED of them, or all if there are fewer."""
+    return docs.select("doc_id", "text").join(labelled_sample(labels, "toxic", LABELLED), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
