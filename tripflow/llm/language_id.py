@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ FILTERS = 16  # of each width
 EMBEDDED = 8  # numbers that stand for a byte
 SAMPLE = 4_000  # windows that the network learns from, about as many of each language
 EACH = 100  # windows of each language, where SAMPLE holds fewer and the language has them
+LANGUAGES = 10_000  # at most, the most frequent; about 8,000 languages have a code of their own
 UNDETERMINED = "und"
 SURE = 0.9  # share from which a predicted language overrules the given one
 
@@ -123,20 +123,23 @@ def fit_languages(texts: list[str], languages: list[str], seed: int = 5, passes:
 def training_windows(docs: DataFrame) -> tuple[list[str], list[str]]:
     """A sample of ``docs`` (doc_id, text, lang): one stretch from anywhere in each text, and its language.
 
-    Every language that occurs is in it. Its size follows the number of languages, not of documents.
+    Every language that occurs is in it. Its size follows the number of languages, not of documents,
+    and each task sends only its share.
     """
     docs = docs.where("text rlike '\\\\p{L}' and lang is not null").select("doc_id", "text", "lang")
-    counts = docs.groupBy("lang").count().collect()
+    counts = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
     if not counts:
         return [], []
+    sizes, wanted = np.array([r["count"] for r in counts]), max(SAMPLE, EACH * len(counts))
+    low, high = 0.0, float(sizes.max())
+    for _ in range(60):  # the number of windows of each language that gives as many as wanted
+        each = (low + high) / 2
+        low, high = (each, high) if np.minimum(sizes, each).sum() < wanted else (low, each)
     counts = docs.sparkSession.createDataFrame(counts, "lang string, count long")
     chance = lambda seed: F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
     start = 1 + F.floor(chance(1) * F.greatest(F.length("text") - WINDOW, F.lit(0)))
-    rows = (
-        docs.join(F.broadcast(counts), "lang")
-        .select((chance(2) * F.col("count")).alias("order"), "lang", F.substring("text", start.cast("int"), F.lit(WINDOW)).alias("text"))
-        .orderBy("order").limit(max(SAMPLE, EACH * counts.count())).toArrow()
-    )
+    rows = docs.join(F.broadcast(counts), "lang").withColumn("place", chance(2) * F.col("count")).where(F.col("place") < high)
+    rows = rows.select("place", "lang", F.substring("text", start.cast("int"), F.lit(WINDOW)).alias("text")).toArrow().sort_by([("place", "ascending"), ("text", "ascending")])
     return rows["text"].to_pylist(), rows["lang"].to_pylist()
 
 
@@ -175,16 +178,18 @@ def with_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     docs = docs.where(F.col("text").rlike(r"\p{L}"))
     if network is None:
         return docs
-    place = docs.columns.index("lang")
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            names, shares = network.identify(batch.column("text"))
-            given = batch.column("lang")
-            judged = pc.and_(pc.greater_equal(shares, SURE), pc.is_in(given, value_set=pa.array(network.languages)))
-            yield batch.set_column(place, "lang", pc.if_else(pc.or_(pc.is_null(given), judged), names, given))
 
-    return docs.mapInArrow(fill, docs.schema)
+    @F.arrow_udf("struct<name: string, share: double>")
+    def identify(texts: pa.Array) -> pa.Array:
+        parts = [network.identify(batch.column("text")) for batch in slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]))]
+        names, shares = (pa.concat_arrays(p) for p in zip(*parts)) if parts else (pa.array([], pa.string()), pa.array([], pa.float64()))
+        return pa.StructArray.from_arrays([names, shares], ["name", "share"])
+
+    other = [c for c in docs.columns if c != "lang"]
+    found = docs.select(F.struct(*other).alias("doc"), "lang", identify.asNondeterministic()("text").alias("found"))  # asked once a row
+    sure = (F.col("found.share") >= SURE) & F.col("lang").isin(network.languages)
+    lang = F.when(F.col("lang").isNull() | sure, F.col("found.name")).otherwise(F.col("lang")).alias("lang")
+    return found.select(*[lang if c == "lang" else F.col("doc").getField(c).alias(c) for c in docs.columns])
 
 
 def learned_languages(docs: DataFrame) -> ByteNetwork | None:
