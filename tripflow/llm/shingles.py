@@ -34,6 +34,7 @@ _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES)
 SPACE = (_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13))
 NO_LETTER = (_LOWER < 97) | ((_LOWER > 122) & (_LOWER < 128))  # letters beyond ASCII take bytes from 128
 _VALUE = mix((_LOWER + 1).astype(np.uint64))
+AS_WRITTEN = mix((_BYTES + 1).astype(np.uint64))
 _UP, _DOWN = _powers(_BASE, _SPAN), _powers(_INVERSE, _SPAN)
 
 
@@ -62,11 +63,12 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
 
 
 def word_hashes(
-    data: np.ndarray, bounds: np.ndarray, between: np.ndarray = SPACE
+    data: np.ndarray, bounds: np.ndarray, between: np.ndarray = SPACE, value: np.ndarray = _VALUE
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The hash, start and end of every word, in order, and the offsets of the rows in them.
 
-    ``between`` tells for each byte value whether it separates words.
+    ``between`` tells for each byte value whether it separates words, ``value`` what it adds to a
+    hash: AS_WRITTEN keeps capitals apart.
     """
     inside = ~between[data]
     first, last = inside.copy(), inside.copy()
@@ -83,14 +85,14 @@ def word_hashes(
         begin, size = starts[at], int(ends[to - 1] - starts[at])
         up, down = (_UP, _DOWN) if size <= _SPAN else (_powers(_BASE, size), _powers(_INVERSE, size))
         sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(_VALUE[data[begin : begin + size]] * up[:size], out=sums[1:])
+        np.cumsum(value[data[begin : begin + size]] * up[:size], out=sums[1:])
         a, b = starts[at:to] - begin, ends[at:to] - begin
         hashes[at:to] = mix((sums[b] - sums[a]) * down[a] + (b - a).astype(np.uint64))
         at = to
     return hashes, starts, ends, np.searchsorted(starts, bounds)
 
 
-def _joined(words: np.ndarray, width: int) -> np.ndarray:
+def joined(words: np.ndarray, width: int) -> np.ndarray:
     """The hash of each run of ``width`` words."""
     out = np.full(max(0, len(words) - width + 1), width, np.uint64)
     for k in range(width):
@@ -104,9 +106,9 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     A text of fewer words gives one shingle, the whole of it; one without words gives none.
     """
     words, _, _, bounds = word_hashes(*text_bytes(texts))
-    runs = _joined(words, width)
+    runs = joined(words, width)
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         if b - a >= width:
             yield np.unique(runs[a : b - width + 1])
         else:
-            yield _joined(words[a:b], b - a) if b > a else np.empty(0, np.uint64)
+            yield joined(words[a:b], b - a) if b > a else np.empty(0, np.uint64)
