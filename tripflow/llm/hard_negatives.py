@@ -4,7 +4,7 @@ Scores are inner products. One more component gives all rows the same norm; then
 one with the largest product, and a cover tree can find it: the distance to a node's centre and its
 covering radius bound the products of all rows below. Rows are dealt to blocks, each with a tree of its
 own. A descent leaves out the nodes whose bounds lie outside the wanted window of scores, and looks
-through the leaves, best bound first, until no other can hold a better row.
+through the leaves, those with the best bounds first, unless none of their rows can be among the best.
 """
 
 from __future__ import annotations
@@ -22,8 +22,9 @@ from tripflow.llm.vectors import matrix
 BLOCKS = 16  # at least, for each length of vectors
 BLOCK_ROWS = 32_768  # rows of a tree, about
 BLOCK_ANCHORS = 2_048  # anchors that search a tree in one task, about
-LEAF = 64  # rows that a leaf holds, unless they are equal
-CHILDREN = 32  # of a node, at most
+LEAF = 128  # rows that a leaf holds at most, unless they are equal
+FIRST = 4  # leaves that a query looks through in the order of their bounds
+CHILDREN = 32  # of a node, at most, and no more than its rows need
 
 
 @dataclass
@@ -68,7 +69,7 @@ def cover_tree(x: np.ndarray, leaf: int = LEAF) -> CoverTree:
                 continue
             # Each row goes to the nearest centre; new centres are taken where no other covers.
             owner, nearest, chosen = np.zeros(len(rows), np.int64), distance.copy(), [centres[node]]
-            while nearest.max() > radius[node] / 2 and len(chosen) < CHILDREN:
+            while nearest.max() > radius[node] / 2 and len(chosen) < min(CHILDREN, 1 + 2 * len(rows) // leaf):
                 chosen.append(int(rows[nearest.argmax()]))
                 new = away(rows, chosen[-1])
                 owner[new < nearest] = len(chosen) - 1
@@ -104,29 +105,35 @@ def search(
     for nodes in tree.levels[1:]:
         inside[:, nodes] &= inside[:, tree.parent[nodes]]
     bound = np.where(inside, np.minimum(most, high[:, None]), -np.inf)[:, tree.leaves]
-    turn = np.argsort(-bound, axis=1, kind="stable")
     best = np.full((len(queries), count), -np.inf)
     found = np.full((len(queries), count), np.iinfo(np.int64).max)
-    active = np.arange(len(queries))
-    for step in range(len(tree.leaves)):
-        leaf = turn[active, step]
-        going = (bound[active, leaf] > -np.inf) & (bound[active, leaf] >= best[active, -1])
-        active, leaf = active[going], leaf[going]
-        if not len(active):
-            break
-        by_leaf = np.argsort(leaf, kind="stable")
-        for part in np.split(by_leaf, np.flatnonzero(np.diff(leaf[by_leaf])) + 1):
-            asking, node = active[part], tree.leaves[leaf[part[0]]]
-            rows = slice(tree.start[node], tree.end[node])
-            scores = queries[asking] @ x[rows].T
-            fits = (scores >= np.maximum(low[asking], best[asking, -1])[:, None]) & (scores <= high[asking][:, None])
-            fits &= ((labels[rows] == kinds[asking][:, None]) == alike) & (ids[rows] != own[asking][:, None])
-            hit = np.flatnonzero(fits.any(axis=1))
-            if len(hit):
-                scores = np.concatenate([best[asking[hit]], np.where(fits[hit], scores[hit], -np.inf)], axis=1)
-                names = np.concatenate([found[asking[hit]], np.broadcast_to(ids[rows], fits[hit].shape)], axis=1)
-                order = np.lexsort((names, -scores), axis=1)[:, :count]
-                best[asking[hit]], found[asking[hit]] = np.take_along_axis(scores, order, axis=1), np.take_along_axis(names, order, axis=1)
+
+    def look(leaf: int, asking: np.ndarray) -> None:
+        """Let the queries ``asking`` look through a leaf, once."""
+        rows = slice(tree.start[tree.leaves[leaf]], tree.end[tree.leaves[leaf]])
+        bound[asking, leaf] = -np.inf
+        scores = queries[asking] @ x[rows].T
+        fits = (scores >= np.maximum(low[asking], best[asking, -1])[:, None]) & (scores <= high[asking][:, None])
+        fits &= ((labels[rows] == kinds[asking][:, None]) == alike) & (ids[rows] != own[asking][:, None])
+        hit = np.flatnonzero(fits.any(axis=1))
+        if len(hit):
+            scores = np.concatenate([best[asking[hit]], np.where(fits[hit], scores[hit], -np.inf)], axis=1)
+            names = np.concatenate([found[asking[hit]], np.broadcast_to(ids[rows], fits[hit].shape)], axis=1)
+            order = np.lexsort((names, -scores), axis=1)[:, :count]
+            best[asking[hit]], found[asking[hit]] = np.take_along_axis(scores, order, axis=1), np.take_along_axis(names, order, axis=1)
+
+    # Each query goes to its most promising leaves first. What it finds there rules out most others,
+    # and the rest is visited leaf by leaf, by all queries that it still matters to.
+    for turn in np.argsort(-bound, axis=1, kind="stable")[:, :FIRST].T:
+        by_leaf = np.argsort(turn, kind="stable")
+        for part in np.split(by_leaf, np.flatnonzero(np.diff(turn[by_leaf])) + 1):
+            asking = part[(bound[part, turn[part[0]]] > -np.inf) & (bound[part, turn[part[0]]] >= best[part, -1])]
+            if len(asking):
+                look(turn[part[0]], asking)
+    for leaf in range(len(tree.leaves)):
+        asking = np.flatnonzero((bound[:, leaf] > -np.inf) & (bound[:, leaf] >= best[:, -1]))
+        if len(asking):
+            look(leaf, asking)
     query, place = np.nonzero(best > -np.inf)
     return query, found[query, place], best[query, place]
 
