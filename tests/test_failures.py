@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tripflow.functions.csv_fields import split_fields
-from tripflow.sources import fs
 from tripflow.sources.topics import TopicTable
 from tripflow.streaming import runner
 
@@ -17,57 +18,38 @@ def _messages(spark, *values):
 
 
 def _read(topic):
-    rows = topic.read().collect()
+    rows = topic.all().collect()
     assert len({(r["partition"], r["offset"]) for r in rows}) == len(rows)
     return sorted(bytes(r["value"]).decode() for r in rows)
 
 
-def test_append_after_a_crash_before_the_marker_keeps_both_loads(spark, scratch, monkeypatch):
+def test_an_interrupted_append_is_written_anew(spark, scratch):
     topic = TopicTable(spark, scratch, "t")
-    write_text = fs.write_text
-    monkeypatch.setattr(fs, "write_text", lambda *a: (_ for _ in ()).throw(OSError("stopped")))
-    with pytest.raises(OSError):
-        topic.append(_messages(spark, "a", "b"))
-    monkeypatch.setattr(fs, "write_text", write_text)
-    topic.append(_messages(spark, "c", "d"))
+    topic.append(_messages(spark, "a", "b"), 0)
+    topic.append(_messages(spark, "half"), 1)
+    os.remove(f"{topic.folder(1)}/_SUCCESS")  # as after a crash
+    assert _read(topic) == ["a", "b"]
+    topic.append(_messages(spark, "c", "d"), 1)
+    assert _read(topic) == ["a", "b", "c", "d"]
+    topic.append(_messages(spark, "c", "d"), 1)
     assert _read(topic) == ["a", "b", "c", "d"]
 
 
-def test_two_publishers_at_once_lose_nothing(spark, scratch, monkeypatch):
-    topic, rival, rename, once = TopicTable(spark, scratch, "t"), TopicTable(spark, scratch, "t"), fs.rename, []
-
-    def slow_rename(session, src, dst):
-        if not once:
-            once.append(1)
-            rival.append(_messages(spark, "x"))
-        return rename(session, src, dst)
-
-    monkeypatch.setattr(fs, "rename", slow_rename)
+def test_publishers_without_numbers_lose_nothing(spark, scratch):
+    topic, rival = TopicTable(spark, scratch, "t", partitions=3), TopicTable(spark, scratch, "t", partitions=3)
     topic.append(_messages(spark, "a", "b"))
-    assert _read(topic) == ["a", "b", "x"]
-
-
-def test_interrupted_empty_append_does_not_restart_the_offsets(spark, scratch, monkeypatch):
-    topic = TopicTable(spark, scratch, "t")
+    rival.append(_messages(spark, "x"))
     topic.append(_messages(spark, "a", "b"))
-    write_text = fs.write_text
-    monkeypatch.setattr(fs, "write_text", lambda *a: (_ for _ in ()).throw(OSError("stopped")))
-    with pytest.raises(OSError):
-        topic.append(_messages(spark, "a").limit(0))
-    monkeypatch.setattr(fs, "write_text", write_text)
-    topic.append(_messages(spark, "c"))
-    assert _read(topic) == ["a", "b", "c"]
-    assert topic.last_commit()["end"] == 3
+    assert _read(topic) == ["a", "a", "b", "b", "x"]
 
 
-def test_readers_see_a_new_generation_only_after_the_switch(spark, scratch):
+def test_empty_appends_do_not_restart_the_offsets(spark, scratch):
     topic = TopicTable(spark, scratch, "t")
-    topic.append(_messages(spark, "old"))
-    generation = topic.new_generation()
-    topic.append(_messages(spark, "new"), generation=generation)
-    assert _read(topic) == ["old"]
-    topic.switch_to(generation)
-    assert _read(topic) == ["new"]
+    topic.append(_messages(spark, "a", "b"), 0)
+    topic.append(_messages(spark, "a").limit(0), 1)
+    topic.append(_messages(spark, "c"), 2)
+    assert _read(topic) == ["a", "b", "c"]
+    assert topic.read(2).first().offset > topic.read(0).agg(F.max("offset")).first()[0]
 
 
 @pytest.mark.parametrize("field", ["x" * 20_000, '""' * 10_000])

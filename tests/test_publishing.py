@@ -43,16 +43,15 @@ def test_result_round_trip_is_exact(spark, data_root):
 def test_publish_writes_every_valid_line_once(spark, sf_mid, scratch):
     topic = TopicTable(spark, scratch, "taxi_rides", partitions=6)
     lines = read_table(spark, sf_mid, LINES)
-    commit = pub.publish_rides(spark, lines, read_table(spark, sf_mid, REGISTRY), topic,
-                               quarantine_path=f"{scratch}/quarantine", on_error="reject", append_id=0)
+    written = pub.publish_rides(spark, lines, read_table(spark, sf_mid, REGISTRY), topic,
+                               quarantine_path=f"{scratch}/quarantine", on_error="reject", load=0)
     valid = ride_lines.type_lines(lines, on_error="reject")[0].count()
-    out = topic.read()
-    assert out.count() == valid == commit["end"] - commit["start"]
+    out = topic.all()
+    assert out.count() == valid == sum(written.values())
     assert out.select("partition", "offset").distinct().count() == valid
-    assert sum(topic.partition_counts().values()) == valid
     again = pub.publish_rides(spark, lines, read_table(spark, sf_mid, REGISTRY), topic,
-                              quarantine_path=f"{scratch}/quarantine", on_error="reject", append_id=0)
-    assert again == commit and topic.read().count() == valid
+                              quarantine_path=f"{scratch}/quarantine", on_error="reject", load=0)
+    assert again == written and topic.all().count() == valid
     decoded = topic_reports.consume_rides(out, topic_reports.value_schemas(spark, sf_mid),
                                           topic_reports.key_schemas(spark, sf_mid))
     assert decoded.count() == valid
@@ -63,7 +62,7 @@ def test_publish_fail_policy_writes_nothing(spark, sf_mid, scratch):
     topic = TopicTable(spark, scratch, "taxi_rides", partitions=6)
     with pytest.raises(ride_lines.InvalidLinesError):
         pub.publish_rides(spark, read_table(spark, sf_mid, LINES), read_table(spark, sf_mid, REGISTRY), topic)
-    assert topic.read().count() == 0
+    assert topic.all().count() == 0
 
 
 def test_backfill_replaces_and_counts(spark, sf_mid, scratch):
@@ -74,7 +73,7 @@ def test_backfill_replaces_and_counts(spark, sf_mid, scratch):
     assert first == second
     assert first["trip_stats"] == topic_reports.topic_route_stats(spark, sf_mid).count()
     table = TopicTable(spark, scratch, "trip_stats_window")
-    assert table.read().count() == first["trip_stats_window"]
+    assert table.latest().count() == first["trip_stats_window"]
 
 
 def test_keyed_result_messages(spark, sf_small):
@@ -98,9 +97,9 @@ def test_csv_to_topic_to_stream_end_to_end(spark, sf_small, scratch):
     lines = read_table(spark, sf_small, LINES)
     registry_df = read_table(spark, sf_small, REGISTRY)
     pub.publish_rides(spark, lines.where("line_no <= 200"), registry_df, topic,
-                      quarantine_path=f"{scratch}/quarantine", on_error="reject", append_id=0)
+                      quarantine_path=f"{scratch}/quarantine", on_error="reject", load=0)
     pub.publish_rides(spark, lines.where("line_no > 200"), registry_df, topic,
-                      quarantine_path=f"{scratch}/quarantine", on_error="reject", append_id=1)
+                      quarantine_path=f"{scratch}/quarantine", on_error="reject", load=1)
     values = topic_reports.value_schemas(spark, sf_small)
     run = pipeline.run_pipeline(spark, topic.stream(max_files_per_trigger=2), values, f"{scratch}/stream", show_rows=1)
     got = run.flagship(spark)
@@ -118,4 +117,4 @@ def test_command_line_jobs(spark, sf_small, scratch, capsys):
     valid = ride_lines.type_lines(read_table(spark, sf_small, LINES), on_error="reject")[0].count()
     assert f'"messages": {valid}' in capsys.readouterr().out
     main(["backfill", f"{scratch}/topics/taxi_rides", f"{sf_small}/schema_versions.parquet", f"{scratch}/results"])
-    assert TopicTable(spark, f"{scratch}/results", "trip_stats_window").read().count() > 0
+    assert TopicTable(spark, f"{scratch}/results", "trip_stats_window").latest().count() > 0

@@ -21,14 +21,3 @@ def test_a_one_file_table_streams_through_a_glob_of_itself(spark, sf_small):
     assert glob != path and glob.endswith("parque[t]")
     assert stream_path(spark, sf_small) == sf_small
     assert spark.read.parquet(glob).count() == read_table(spark, sf_small, "trip_records").count()
-
-
-def test_many_markers_are_read_in_one_job(spark, scratch):
-    from tripflow.sources import fs
-
-    names = [f"{i:012d}" for i in range(150)]
-    for n in names:
-        fs.write_text(spark, f"{scratch}/m/{n}", f'{{"epoch": {int(n)}}}')
-    texts = fs.read_markers(spark, f"{scratch}/m", names)
-    assert len(texts) == 150 and texts["000000000149"] == '{"epoch": 149}'
-    assert fs.read_markers(spark, f"{scratch}/m", names[:3]) == {n: f'{{"epoch": {int(n)}}}' for n in names[:3]}

@@ -157,7 +157,7 @@ def test_pipeline_runs_continuously_until_stopped(spark, sf_small, scratch):
     got = None
     try:
         while time.monotonic() < deadline:
-            if run.publisher.topic.last_commit() is not None:
+            if run.publisher.topic.epochs():
                 got = run.flagship(spark)
                 if got.count() == expected:
                     break

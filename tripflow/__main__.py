@@ -5,6 +5,9 @@
     python -m tripflow backfill /data/topics/taxi_rides /data/rides/schema_versions.parquet /data/results
     python -m tripflow stream /data/topics/taxi_rides /data/rides/schema_versions.parquet /data/stream --continuous
 
+In place of a topic table, ``backfill`` and ``stream`` read a Kafka topic named kafka://servers/topic, and
+``publish --kafka`` sends to one. Both need the spark-sql-kafka connector on the classpath.
+
 Writing jobs put their tables under the given output folder; checkpoints go under the folder
 named by ``spark.checkpoint.dir``.
 """
@@ -17,7 +20,7 @@ import json
 from tripflow.plans import csv_reports, pipeline, publishing, reports, topic_reports
 from tripflow.schemas import RIDE_TOPIC, value_subject
 from tripflow.session import build_session
-from tripflow.sources.topics import TopicTable
+from tripflow.sources.topics import TopicTable, kafka_address, open_topic, write_kafka
 
 REPORTS = {
     "trip_duration": reports.trip_duration,
@@ -54,6 +57,7 @@ def main(argv: list[str] | None = None) -> None:
     pub.add_argument("topics_root")
     pub.add_argument("--on-error", choices=["fail", "reject"], default="fail")
     pub.add_argument("--load-id", type=int, help="number of this load; publishing it again adds nothing")
+    pub.add_argument("--kafka", help="send the load's messages to this topic too: kafka://servers/topic (needs the connector)")
     pub.add_argument("--partitions", type=int, default=publishing.RIDE_TOPIC_PARTITIONS)
 
     back = sub.add_parser("backfill", help="rewrite the four result topics from a ride topic table")
@@ -80,20 +84,20 @@ def main(argv: list[str] | None = None) -> None:
             df.show(50, truncate=False)
     elif args.job == "publish":
         topic = TopicTable(spark, args.topics_root, RIDE_TOPIC, partitions=args.partitions)
-        commit = publishing.publish_rides(
+        written = publishing.publish_rides(
             spark, spark.read.parquet(args.lines), registry_df, topic,
-            quarantine_path=f"{args.topics_root}/_quarantine", on_error=args.on_error, append_id=args.load_id,
+            quarantine_path=f"{args.topics_root}/_quarantine", on_error=args.on_error, load=args.load_id,
         )
-        print(json.dumps({"messages": commit["end"] - commit["start"], "partitions": commit["partitions"]}))
+        if args.kafka:
+            write_kafka(topic.read(args.load_id) if args.load_id is not None else topic.latest(), *kafka_address(args.kafka))
+        print(json.dumps({"messages": sum(written.values()), "partitions": written}))
     elif args.job == "backfill":
         from tripflow.operators.registry import bind_schemas
-        from tripflow.sources.topics import open_topic
 
         values = bind_schemas(registry_df, value_subject(RIDE_TOPIC))
         print(json.dumps(publishing.backfill(spark, open_topic(spark, args.topic, False), values, args.results_root)))
     elif args.job == "stream":
         from tripflow.operators.registry import bind_schemas
-        from tripflow.sources.topics import open_topic
 
         values = bind_schemas(registry_df, value_subject(RIDE_TOPIC))
         pipeline.run_pipeline(spark, open_topic(spark, args.topic, True), values, args.root,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.schemas import REGISTRY_SCHEMA
+from tripflow.sources import fs
 
 MAX_BOUND_SCHEMAS = 10_000
 
@@ -46,16 +47,25 @@ def latest_schema(registry: DataFrame, subject: str) -> tuple[int, str]:
     return int(rows[0].schema_id), rows[0].schema
 
 
-def registration(
-    spark: SparkSession, registry: DataFrame | None, subject: str, schema: str, schema_id: int
-) -> DataFrame:
-    """The registry row that registers ``schema`` under ``subject`` with ``schema_id``.
+def register(spark: SparkSession, path: str, subject: str, schema: str, known: DataFrame | None = None, first_id: int = 1) -> int:
+    """Register ``schema`` under ``subject`` in the registry table at ``path``; returns its id.
 
-    Its version is one past the subject's latest in ``registry`` (1 when there is none).
+    A schema that the subject has already keeps its version and id, and nothing is written. A new one
+    gets the subject's next version, from 1, and an id that no other schema has: ``first_id`` if that
+    is free, else the next after all others. ``known`` are schemas registered elsewhere.
     """
-    version = 1
-    if registry is not None:
-        top = registry.where(F.col("subject") == subject).agg(F.max("version")).first()[0]
-        version = (top or 0) + 1
+    rows = spark.createDataFrame([], REGISTRY_SCHEMA) if known is None else known.select(*REGISTRY_SCHEMA.names)
+    if fs.exists(spark, path):
+        rows = rows.union(spark.read.schema(REGISTRY_SCHEMA).parquet(path))
+    own = F.col("subject") == subject
+    equal, version, taken, last = rows.agg(
+        F.min(F.when(own & (F.col("schema") == schema), F.col("schema_id"))), F.max(F.when(own, F.col("version"))),
+        F.max(F.col("schema_id") == first_id), F.max("schema_id"),
+    ).first()
+    if equal is not None:
+        return equal
+    schema_id = last + 1 if taken else first_id
     now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    return spark.createDataFrame([(schema_id, subject, version, "AVRO", schema, now)], REGISTRY_SCHEMA)
+    row = spark.createDataFrame([(schema_id, subject, (version or 0) + 1, "AVRO", schema, now)], REGISTRY_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(path)
+    return schema_id

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.operators import analytics, messages
-from tripflow.plans.publishing import RESULT_SCHEMA_IDS, decode_result, register_result_schemas, result_schema
+from tripflow.plans.publishing import decode_result, register_result_schemas, result_schema
 from tripflow.plans.streams import ResultPublisher
 from tripflow.plans.topic_reports import value_schemas
 from tripflow.schemas import POSITION_COLUMNS, RIDE_SCHEMA, ROUTE_WINDOW_STATS_TOPIC
@@ -43,7 +43,7 @@ class Pipeline:
         """The decoded final snapshot of the trip_stats_window topic."""
         topic = ROUTE_WINDOW_STATS_TOPIC
         schema = result_schema(_flagship_shape(spark), topic)
-        return decode_result(self.publisher.last_trigger(), RESULT_SCHEMA_IDS[topic], schema,
+        return decode_result(self.publisher.last_trigger(), self.publisher.schema_id, schema,
                              _flagship_shape(spark).schema)
 
 
@@ -84,8 +84,8 @@ def start_pipeline(
     decoded_schema = messages.decode_values(spark.createDataFrame([], source.schema), values, keep=POSITION_COLUMNS).schema
     rides = stream_parquet(spark, f"{root}/decoded", decoded_schema).drop(*POSITION_COLUMNS)
     flagship = analytics.route_window_stats(rides, size=window)
-    register_result_schemas(spark, f"{root}/_registry", {ROUTE_WINDOW_STATS_TOPIC: flagship})
-    publisher = ResultPublisher(TopicTable(spark, root, ROUTE_WINDOW_STATS_TOPIC))
+    ids = register_result_schemas(spark, f"{root}/_registry", {ROUTE_WINDOW_STATS_TOPIC: flagship})
+    publisher = ResultPublisher(TopicTable(spark, root, ROUTE_WINDOW_STATS_TOPIC), ids[ROUTE_WINDOW_STATS_TOPIC])
 
     def console(name: str, df: DataFrame, mode: str) -> StreamingQuery:
         return to_console(df, mode, available_now=available_now, processing_time=processing_time, rows=show_rows,

@@ -1,11 +1,13 @@
 """Producer-side jobs: frame rides and results as Avro messages and write them to topics.
 
 Result schemas are derived from the result DataFrames' columns (``avro_schema_for``) and
-registered under ``{topic}-value`` with the ids below before anything is framed with them.
+registered under ``{topic}-value`` before anything is framed with them. The registry gives out the
+ids; the first schema of a topic gets the one below, if no other schema has it.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +30,12 @@ from tripflow.session import run_dir, work_root
 from tripflow.sources import fs
 from tripflow.sources.tables import LINES, REGISTRY, RIDES, read_table, spread
 from tripflow.sources.topics import TopicTable
+from tripflow.streaming.sinks import EpochTable
 
 RIDE_VALUE_SCHEMA_ID = 12
 RIDE_TOPIC_PARTITIONS = 6
 RESULT_NAMESPACE = "tripflow.results"
-# Registry ids of the four result schemas, by topic.
+# Ids of the first result schemas, by topic.
 RESULT_SCHEMA_IDS = {
     ROUTE_WINDOW_STATS_TOPIC: 21,
     ROUTE_STATS_TOPIC: 22,
@@ -104,11 +107,12 @@ def result_key_schema(result: DataFrame, topic: str, key_columns: list[str]) ->
 
 
 def result_messages(result: DataFrame, topic: str, key_columns: list[str] | None = None,
-                    key_schema_id: int | None = None) -> DataFrame:
+                    key_schema_id: int | None = None, schema_id: int | None = None) -> DataFrame:
     """``key`` and ``value`` messages of a result. Unkeyed by default; with ``key_columns``
     each message is keyed by its result key (framed under ``key_schema_id``), so that a
-    compacted topic keeps only the newest version of each row."""
-    framed = encode_result(result, topic)
+    compacted topic keeps only the newest version of each row. ``schema_id`` is the id that the
+    registry gave to the result's schema."""
+    framed = encode_result(result, topic, schema_id)
     if not key_columns:
         return framed.select(F.lit(None).cast("binary").alias("key"), "value")
     if key_schema_id is None:
@@ -138,23 +142,14 @@ def result_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_result(values, RESULT_SCHEMA_IDS[topic], result_schema(result, topic), result.schema)
 
 
-def register_result_schemas(spark: SparkSession, registry_path: str, results: dict[str, DataFrame]) -> dict[str, int]:
-    """Register each result's derived schema in the registry table at ``registry_path``.
-
-    A subject already holding the same schema text keeps its registration.
-    """
-    existing = spark.read.parquet(registry_path) if fs.exists(spark, registry_path) else None
-    ids = {}
-    for topic, result in results.items():
-        schema = result_schema(result, topic)
-        subject = value_subject(topic)
-        ids[topic] = RESULT_SCHEMA_IDS[topic]
-        if existing is not None and existing.where(
-            (F.col("subject") == subject) & (F.col("schema") == schema) & (F.col("schema_id") == ids[topic])
-        ).limit(1).count():
-            continue
-        registry.registration(spark, existing, subject, schema, ids[topic]).write.mode("append").parquet(registry_path)
-    return ids
+def register_result_schemas(spark: SparkSession, registry_path: str, results: dict[str, DataFrame],
+                            known: DataFrame | None = None) -> dict[str, int]:
+    """Register each result's derived schema in the registry table at ``registry_path``; the ids by topic."""
+    return {
+        topic: registry.register(spark, registry_path, value_subject(topic), result_schema(result, topic), known,
+                                 RESULT_SCHEMA_IDS.get(topic, 1))
+        for topic, result in results.items()
+    }
 
 
 def publish_rides(
@@ -164,9 +159,9 @@ def publish_rides(
     topic: TopicTable,
     quarantine_path: str | None = None,
     on_error: str = "fail",
-    append_id: int | None = None,
+    load: int | None = None,
     source_tz: str = "UTC",
-) -> dict:
+) -> dict[int, int]:
     """The producer job: validate lines, key and frame each ride, append them to the topic.
 
     ``source_tz`` is the zone the exported times were written in.
@@ -174,8 +169,8 @@ def publish_rides(
     The lines are typed once into a staging table next to the topic; validation, quarantine and
     publishing read it. Every line is checked before anything is written. Under ``fail`` one
     invalid line stops the load and nothing is written; under ``reject`` invalid lines go to
-    ``quarantine_path`` with their reason. Returns the topic commit, with the messages written
-    per partition.
+    ``quarantine_path`` with their reason. A numbered ``load`` that was published before adds
+    nothing. Returns the messages that the load wrote to each partition.
     """
     if on_error not in ride_lines.ON_ERROR:
         raise ValueError(f"on_error must be one of {ride_lines.ON_ERROR}")
@@ -194,18 +189,15 @@ def publish_rides(
                 names = ", ".join(f"{r.file_name} ({r.invalid_lines} invalid)" for r in failed)
                 raise ride_lines.InvalidLinesError(f"invalid lines in: {names}")
         else:
-            # Moved into place whole, once for each load, so that a retry does not repeat them.
-            load = uuid.uuid4().hex if append_id is None else f"{append_id:012d}"
-            ride_lines.rejected_lines(classified).write.parquet(f"{staging}-rejects")
-            fs.rename(spark, f"{staging}-rejects", f"{quarantine_path}/load={load}")
+            load = time.time_ns() // 1_000 if load is None else load
+            EpochTable(spark, quarantine_path).write(ride_lines.rejected_lines(classified), load)
         rides = ride_lines.valid_rides(classified)
         framed = encode_keys(
             messages.encode_values(rides, RIDE_VALUE_SCHEMA_ID, value_schema, RIDE_COLUMNS), key_id, key_schema
         )
-        return topic.append(framed, append_id=append_id)
+        return topic.counts(topic.append(framed, load))
     finally:
         fs.remove_own(spark, staging)
-        fs.remove_own(spark, f"{staging}-rejects")
 
 
 def ride_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,27 +222,23 @@ def results_of(rides: DataFrame) -> dict[str, DataFrame]:
 
 
 def backfill(spark: SparkSession, msgs: DataFrame, values: dict[int, str], root: str) -> dict[str, int]:
-    """Decode the whole ride topic and rewrite the four result topics under ``root``.
+    """Decode the whole ride topic and send the four results to their topics under ``root`` anew.
 
     Decoded rides are landed once as Parquet and the four results read that table, so the
-    topic is decoded once. Each topic gets a new generation, which readers see once all four are
-    complete; until then, and if the backfill fails, they see the earlier contents. Returns the
-    messages written per topic.
+    topic is decoded once. The last load of a result topic is the whole current result
+    (``TopicTable.latest``) and replaces that of any earlier backfill. Returns the messages written
+    per topic.
     """
     landing = f"{root}/_landing/decoded-{uuid.uuid4().hex[:12]}"
     try:
         messages.decode_values(msgs, values).write.parquet(landing)
         results = results_of(spark.read.parquet(landing))
-        register_result_schemas(spark, f"{root}/_registry", results)
-        tables = {name: TopicTable(spark, root, name) for name in results}
-        generations = {name: table.new_generation() for name, table in tables.items()}
-        commits = {
-            name: tables[name].append(result_messages(result, name), generation=generations[name])
-            for name, result in results.items()
-        }
-        for name, table in tables.items():
-            table.switch_to(generations[name])
-        return {name: commit["end"] - commit["start"] for name, commit in commits.items()}
+        ids = register_result_schemas(spark, f"{root}/_registry", results)
+        written = {}
+        for name, result in results.items():
+            topic = TopicTable(spark, root, name)
+            written[name] = sum(topic.counts(topic.append(result_messages(result, name, schema_id=ids[name]))).values())
+        return written
     finally:
         fs.remove_own(spark, landing)
 

@@ -254,27 +254,27 @@ def ride_csv_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 class ResultPublisher:
     """``foreachBatch`` function framing each complete snapshot and appending it to a topic."""
 
-    def __init__(self, topic: TopicTable, key_columns: list[str] | None = None, key_schema_id: int | None = None):
+    def __init__(self, topic: TopicTable, schema_id: int, key_columns: list[str] | None = None, key_schema_id: int | None = None):
         self.topic = topic
+        self.schema_id = schema_id
         self.key_columns = key_columns
         self.key_schema_id = key_schema_id
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        framed = result_messages(batch, self.topic.topic, self.key_columns, self.key_schema_id)
-        self.topic.append(framed, append_id=epoch)
+        framed = result_messages(batch, self.topic.topic, self.key_columns, self.key_schema_id, self.schema_id)
+        self.topic.append(framed, epoch)
 
     def last_trigger(self) -> DataFrame:
-        """The messages of the last committed trigger: the current result table."""
-        last = self.topic.last_commit()
-        return self.topic.spark.read.parquet(last["path"]).select("topic", "key", "value")
+        """The messages of the last finished trigger: the current result table."""
+        return self.topic.latest().select("topic", "key", "value")
 
 
 def publish_result(spark: SparkSession, rides: DataFrame, aggregate: Aggregate, topic_name: str, root: str,
                    available_now: bool = True) -> ResultPublisher:
     """Stream ``aggregate(rides)`` in complete mode to a result topic table as framed Avro."""
     result = aggregate(rides)
-    register_result_schemas(spark, f"{root}/_registry", {topic_name: result})
-    publisher = ResultPublisher(TopicTable(spark, root, topic_name))
+    ids = register_result_schemas(spark, f"{root}/_registry", {topic_name: result})
+    publisher = ResultPublisher(TopicTable(spark, root, topic_name), ids[topic_name])
     query = runner.start(result, publisher, f"{root}/_checkpoints/{topic_name}", "complete", available_now=available_now)
     runner.await_all(spark, [query])
     return publisher

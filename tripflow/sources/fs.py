@@ -1,5 +1,5 @@
 """Small file-system operations through Hadoop's FileSystem API, so they work on any store
-Spark can write to (local, HDFS, object stores). Only markers and pointers, never data rows."""
+Spark can write to (local, HDFS, object stores). They never touch data rows."""
 
 from __future__ import annotations
 
@@ -24,74 +24,8 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a small text file, unless it exists; True if this call created it.
-
-    Written under a temporary name and renamed, so readers never see half a file, and never
-    overwritten, so a marker written once stays as it is.
-    """
-    import uuid
-
-    fs, p = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    fs.mkdirs(p.getParent())
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if fs.exists(p) or not fs.rename(tmp, p):
-        fs.delete(tmp, False)
-        if fs.exists(p):
-            return False
-        raise OSError(f"could not write {path}")
-    return True
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        jvm = spark.sparkContext._jvm
-        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
-    finally:
-        stream.close()
-    return bytes(data).decode("utf-8")
-
-
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling job created earlier in the same run."""
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Move ``src`` to ``dst`` unless ``dst`` exists; True if moved."""
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    if fs.exists(d):
-        return False
-    fs.mkdirs(d.getParent())
-    return bool(fs.rename(s, d))
-
-
-def read_markers(spark: SparkSession, folder: str, names: list[str], many: int = 100) -> dict[str, str]:
-    """Text of the small marker files ``names`` in ``folder``, by name.
-
-    A few are read one by one; many (a long stream's batch markers) are read by one Spark job.
-    """
-    if len(names) <= many:
-        return {n: read_text(spark, f"{folder}/{n}") for n in names}
-    from pyspark.sql import functions as F
-
-    wanted = set(names)
-    rows = (
-        spark.read.option("wholetext", "true").text(folder)
-        .select(F.col("_metadata.file_name").alias("name"), "value")
-        .collect()
-    )
-    return {r["name"]: r["value"] for r in rows if r["name"] in wanted}

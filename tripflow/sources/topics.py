@@ -1,236 +1,96 @@
-"""Topics: the Kafka source and sink, and topic tables, their Parquet stand-in.
+"""Topics: Kafka's, and topic tables, which keep the same messages as Parquet.
 
-A topic table keeps a topic's messages as Parquet under ``{root}/{topic}``, with the envelope
-columns ``key, value, topic, partition, offset, timestamp, timestampType``. It behaves like a log:
+A topic table lies under ``{root}/{topic}`` and has the envelope columns ``key, value, topic, partition,
+offset, timestamp, timestampType``. Each append is one ordinary Spark write to a folder of its own,
+named by the number of the load or micro-batch, so that an append that is run again adds nothing.
+Partition and offset are plain columns:
 
-* appends only add messages, and each append is committed by a marker that records its offsets,
-  so a retried append (the same ``append_id``) is written once and readers see only committed
-  appends;
-* offsets are assigned without a shuffle: dense within an append, increasing across appends;
-* a keyed message goes to partition ``pmod(xxhash64(key), partitions)``; a message without a key
-  to the partition of its Spark task, spreading the load;
-* each append is written to a staging folder that readers ignore and moved into place whole, so
-  a stream over the topic table (``stream``) sees every append exactly once;
-* replacing a topic's contents (a backfill) starts a new generation; readers see the latest
-  generation and older ones are left for retention to remove.
+* a keyed message goes to partition ``pmod(xxhash64(key), partitions)``, one without a key to that of
+  its Spark task;
+* offsets follow from a message's task and row. They are unique, ascend within each task and from one
+  append to the next, and leave gaps.
 
-Where the Kafka connector is on the classpath, ``read_kafka`` and ``write_kafka`` use it.
+A topic that is named ``kafka://host:port/topic`` is read from and written to Kafka, which needs the
+spark-sql-kafka connector on the classpath.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-import uuid
+import time
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
-from tripflow.sources import fs
 from tripflow.sources.tables import stream_path
+from tripflow.streaming.sinks import EpochTable
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
-MAX_TASKS_PER_APPEND = 1_000_000
+TASKS = 1 << 20  # more than one write has
+KAFKA = "kafka://"
 
 
-class TopicTable:
-    """One topic kept as Parquet under ``{root}/{topic}``."""
+class TopicTable(EpochTable):
+    """One topic kept as Parquet under ``{root}/{topic}``; its epochs are the appends."""
 
     def __init__(self, spark: SparkSession, root: str, topic: str, partitions: int = 1):
         if partitions < 1:
             raise ValueError("a topic needs at least one partition")
-        self.spark = spark
+        super().__init__(spark, f"{root.rstrip('/')}/{topic}", ENVELOPE_SCHEMA)
         self.topic = topic
         self.partitions = partitions
-        self.path = f"{root.rstrip('/')}/{topic}"
 
-    # Generations ------------------------------------------------------------------------------
+    def append(self, messages: DataFrame, load: int | None = None) -> int:
+        """Append ``messages`` (columns ``key`` and ``value``; others are ignored) as load number ``load``.
 
-    def generation(self) -> str:
-        names = [n for n in fs.list_names(self.spark, f"{self.path}/_generations") if not n.endswith(".tmp")]
-        return names[-1] if names else "g-initial"
-
-    def new_generation(self) -> str:
-        """Name a generation to append to; readers see it only after ``switch_to``."""
-        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        return f"g-{stamp}-{uuid.uuid4().hex[:8]}"
-
-    def switch_to(self, generation: str) -> None:
-        """Let readers see ``generation`` in place of the one before."""
-        fs.write_text(self.spark, f"{self.path}/_generations/{generation}", generation)
-
-    def _commit_folder(self, generation: str) -> str:
-        return f"{self.path}/{generation}/_commits"
-
-    def _commit_ids(self, generation: str) -> list[int]:
-        return sorted(int(n) for n in fs.list_names(self.spark, self._commit_folder(generation)) if not n.endswith(".tmp"))
-
-    def _commit(self, generation: str, append_id: int) -> dict | None:
-        text = fs.read_text(self.spark, f"{self._commit_folder(generation)}/{append_id:012d}")
-        if text is None:
-            return None
-        commit = json.loads(text)
-        commit["partitions"] = {int(p): n for p, n in commit["partitions"].items()}
-        return commit
-
-    def _commits(self, generation: str) -> dict[int, dict]:
-        names = {f"{i:012d}": i for i in self._commit_ids(generation)}
-        out = {}
-        for name, text in fs.read_markers(self.spark, self._commit_folder(generation), list(names)).items():
-            commit = json.loads(text)
-            commit["partitions"] = {int(p): n for p, n in commit["partitions"].items()}
-            out[names[name]] = commit
-        return out
-
-    def last_commit(self, generation: str | None = None) -> dict | None:
-        """The newest committed append; it records the log's end offset."""
-        gen = generation or self.generation()
-        ids = self._commit_ids(gen)
-        return self._commit(gen, ids[-1]) if ids else None
-
-    # Writing -----------------------------------------------------------------------------------
-
-    def append(self, messages: DataFrame, append_id: int | None = None, generation: str | None = None) -> dict:
-        """Append ``messages`` (columns ``key`` and ``value``; others are ignored).
-
-        Returns the commit: its offset range and the message count per partition. An append id
-        that is already committed is not written again, which makes retries idempotent. Without
-        an id the messages are always written, after whatever other publishers append meanwhile.
+        A load that was appended before is not written again. Without a number, the time gives a new
+        one. Returns the number.
         """
-        gen = generation or self.generation()
-        staged = messages.select("key", "value").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            while True:
-                self._finish_interrupted(gen)
-                if append_id is not None:
-                    done = self._commit(gen, append_id)
-                    if done is not None:
-                        return done
-                # Only the newest commit is read: it holds the log's end offset.
-                last = self.last_commit(gen)
-                turn = append_id if append_id is not None else 0 if last is None else last["append_id"] + 1
-                commit = self._write(staged, gen, turn, 0 if last is None else last["end"])
-                if commit is not None:
-                    return commit
-        finally:
-            staged.unpersist()
-
-    def _finish_interrupted(self, generation: str) -> None:
-        """Commit appends that were moved into place by a publisher that stopped before their marker."""
-        done = set(self._commit_ids(generation))
-        for name in fs.list_names(self.spark, f"{self.path}/{generation}"):
-            if name.startswith("append=") and int(name[7:]) not in done:
-                self._recover(generation, int(name[7:]))
-
-    def _write(self, staged: DataFrame, gen: str, append_id: int, base: int) -> dict | None:
-        """Write and commit an append; None if another publisher took its id in the meantime."""
-        mid = F.monotonically_increasing_id()
-        task = F.shiftright(F.col("_mid"), _ROW_BITS)
-        part = F.when(
-            F.col("key").isNull(), F.pmod(task, F.lit(self.partitions))
-        ).otherwise(F.pmod(F.xxhash64("key"), F.lit(self.partitions))).cast("int")
-        tagged = staged.withColumn("_mid", mid).withColumn("_task", task).withColumn("partition", part)
-        # Messages per (task, partition): a small table, bounded by tasks times partitions.
-        limit = MAX_TASKS_PER_APPEND * self.partitions
-        counts = tagged.groupBy("_task", "partition").agg(F.count(F.lit(1)).alias("n")).limit(limit + 1).collect()
-        if len(counts) > limit:
-            raise ValueError(f"an append may span at most {MAX_TASKS_PER_APPEND} tasks")
-        per_task: dict[int, int] = {}
-        per_partition: dict[int, int] = {}
-        for row in counts:
-            per_task[int(row["_task"])] = per_task.get(int(row["_task"]), 0) + int(row["n"])
-            per_partition[int(row["partition"])] = per_partition.get(int(row["partition"]), 0) + int(row["n"])
-        starts, total = [], base
-        for task in sorted(per_task):
-            starts.append((task, total))
-            total += per_task[task]
-        start_df = self.spark.createDataFrame(starts, "_task long, _start long")
-        low = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-        now = F.timestamp_millis(F.unix_millis(F.current_timestamp()))
-        out = tagged.join(F.broadcast(start_df), "_task").select(
-            "key",
-            "value",
-            F.lit(self.topic).alias("topic"),
-            "partition",
-            (F.col("_start") + low).alias("offset"),
-            now.alias("timestamp"),
-            F.lit(0).alias("timestampType"),
+        load = time.time_ns() // 1_000 if load is None else load
+        if self.finished(load):
+            return load
+        place = F.monotonically_increasing_id()
+        task, row = F.shiftright("_place", _ROW_BITS), F.col("_place").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+        spread = F.when(F.col("key").isNull(), task).otherwise(F.xxhash64("key"))
+        self.write(
+            messages.select("key", "value").withColumn("_place", place).select(
+                "key", "value", F.lit(self.topic).alias("topic"), F.pmod(spread, F.lit(self.partitions)).cast("int").alias("partition"),
+                (F.lit(self._end(load)) + row * TASKS + task).alias("offset"),
+                F.timestamp_millis(F.unix_millis(F.current_timestamp())).alias("timestamp"), F.lit(0).alias("timestampType"),
+            ), load,
         )
-        staging = f"{self.path}/{gen}/_attempts/{append_id:012d}-{uuid.uuid4().hex}"
-        out.write.parquet(staging)
-        final = self._append_path(gen, append_id)
-        if not fs.rename(self.spark, staging, final):
-            fs.remove_own(self.spark, staging)
-            return None
-        commit = {"append_id": append_id, "start": base, "end": total, "path": final, "partitions": per_partition}
-        if not fs.write_text(self.spark, f"{self._commit_folder(gen)}/{append_id:012d}", json.dumps(commit)):
-            return self._commit(gen, append_id)
-        return commit
-
-    def _append_path(self, generation: str, append_id: int) -> str:
-        return f"{self.path}/{generation}/append={append_id:012d}"
-
-    def _recover(self, generation: str, append_id: int) -> dict | None:
-        """Commit an append whose data was moved into place before its marker was written."""
-        final = self._append_path(generation, append_id)
-        if not fs.exists(self.spark, final):
-            return None
-        rows = self.spark.read.schema(ENVELOPE_SCHEMA).parquet(final).groupBy("partition").agg(
-            F.count(F.lit(1)).alias("n"), F.min("offset").alias("lo"), F.max("offset").alias("hi")
-        ).collect()
-        before = [i for i in self._commit_ids(generation) if i < append_id]
-        start = min((int(r["lo"]) for r in rows), default=self._commit(generation, before[-1])["end"] if before else 0)
-        end = max((int(r["hi"]) + 1 for r in rows), default=start)
-        commit = {"append_id": append_id, "start": start, "end": end, "path": final,
-                  "partitions": {int(r["partition"]): int(r["n"]) for r in rows}}
-        if not fs.write_text(self.spark, f"{self._commit_folder(generation)}/{append_id:012d}", json.dumps(commit)):
-            return self._commit(generation, append_id)
-        return commit
-
-    # Reading -----------------------------------------------------------------------------------
+        return load
 
-    def stream(self, generation: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The topic as a stream from its earliest append, following new appends."""
-        gen = generation or self.generation()
-        folder = f"{self.path}/{gen}"
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(folder)
-        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
-        reader = self.spark.readStream.schema(ENVELOPE_SCHEMA)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.parquet(folder).select(*ENVELOPE_COLUMNS)
+    def _end(self, load: int) -> int:
+        """The offset after all earlier loads. Only the last of them with a message is read."""
+        before = [load - 1] if self.finished(load - 1) else []
+        for earlier in before + [e for e in reversed(self.epochs()) if e < load - len(before)]:
+            last = self.read(earlier).agg(F.max("offset")).first()[0]
+            if last is not None:
+                return last + 1
+        return 0
 
-    def read(self, generation: str | None = None) -> DataFrame:
-        """The committed messages of the current (or given) generation."""
-        commits = self._commits(generation or self.generation())
-        paths = [c["path"] for _, c in sorted(commits.items())]
-        if not paths:
-            return self.spark.createDataFrame([], ENVELOPE_SCHEMA)
-        return self.spark.read.schema(ENVELOPE_SCHEMA).parquet(*paths).select(*ENVELOPE_COLUMNS)
+    def counts(self, load: int) -> dict[int, int]:
+        """The messages that a load wrote to each partition."""
+        return {r["partition"]: r["count"] for r in self.read(load).groupBy("partition").count().collect()}
 
-    def partition_counts(self, generation: str | None = None) -> dict[int, int]:
-        """Messages written per partition, summed over the committed appends."""
-        out: dict[int, int] = {}
-        for c in self._commits(generation or self.generation()).values():
-            for p, n in c["partitions"].items():
-                out[int(p)] = out.get(int(p), 0) + n
-        return out
+    def stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The topic as a stream from its earliest append, following new ones."""
+        return stream_topic_table(self.spark, self.path, max_files_per_trigger)
 
 
-def is_topic_table(spark: SparkSession, path: str) -> bool:
-    """True for a folder written by :class:`TopicTable`."""
-    return fs.exists(spark, f"{path}/g-initial") or fs.exists(spark, f"{path}/_generations")
+def kafka_address(path: str) -> tuple[str, str]:
+    """The servers and the topic that ``kafka://servers/topic`` names."""
+    servers, _, topic = path.removeprefix(KAFKA).rstrip("/").partition("/")
+    if not servers or not topic:
+        raise ValueError(f"{path} does not name servers and a topic")
+    return servers, topic
 
 
 def open_topic(spark: SparkSession, path: str, streaming: bool) -> DataFrame:
-    """A topic at ``path``: a :class:`TopicTable` folder, or Parquet files of the envelope."""
-    if is_topic_table(spark, path):
-        root, name = path.rstrip("/").rsplit("/", 1)
-        table = TopicTable(spark, root, name)
-        return table.stream() if streaming else table.read()
+    """The messages of a topic: ``kafka://servers/topic``, a topic table or other Parquet files of the envelope."""
+    if path.startswith(KAFKA):
+        return read_kafka(spark, *kafka_address(path), streaming=streaming)
     return stream_topic_table(spark, path) if streaming else read_topic_table(spark, path)
 
 

@@ -7,19 +7,16 @@ late input against the watermark of the batch before, so that a ride in batch N
 its window when the window ends at or before (greatest event time of batches before N - 1)
 minus the lateness. Given the same trigger boundaries as the aggregation (for example one file
 per trigger), the report names exactly the rides the aggregation drops. The running greatest
-event time is kept in each batch's marker, so a restart recovers it.
+event time is kept with each batch, so a restart recovers it.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.time import event_window
-from tripflow.sources import fs
 from tripflow.streaming.sinks import EpochTable
 
 
@@ -41,19 +38,15 @@ class LateRideReporter:
         self.size, self.slide = size, slide
         self.lateness_s = _seconds(lateness)
         self.rows = EpochTable(spark, f"{self.path}/late")
+        self.tops = EpochTable(spark, f"{self.path}/latest_event")
 
     def _max_before(self, epoch: int) -> int | None:
-        """Greatest event time of all batches before ``epoch``: each marker holds the running
-        maximum, so only the newest marker before ``epoch`` is read."""
-        folder = f"{self.path}/_max_event"
-        earlier = sorted(int(n) for n in fs.list_names(self.spark, folder) if not n.endswith(".tmp") and int(n) < epoch)
-        if not earlier:
-            return None
-        return json.loads(fs.read_text(self.spark, f"{folder}/{earlier[-1]:012d}"))["running_max_us"]
+        """Greatest event time of all batches before ``epoch``; each batch keeps the maximum so far."""
+        earlier = [e for e in self.tops.epochs() if e < epoch]
+        return self.tops.read(earlier[-1]).first()["running_max_us"] if earlier else None
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        marker = f"{self.path}/_max_event/{epoch:012d}"
-        if fs.exists(self.spark, marker):
+        if self.tops.finished(epoch):
             return
         staged = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -71,7 +64,7 @@ class LateRideReporter:
             top = staged.agg(F.max(F.unix_micros(F.col(self.time_col)))).first()[0]
             if running is not None and (top is None or running > top):
                 top = running
-            fs.write_text(self.spark, marker, json.dumps({"running_max_us": top}))
+            self.tops.write(self.spark.createDataFrame([(top,)], "running_max_us long"), epoch)
         finally:
             staged.unpersist()
 

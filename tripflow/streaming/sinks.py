@@ -1,17 +1,14 @@
-"""Exactly-once table sinks for ``foreachBatch`` and the console sink.
-
-Spark's Parquet sink cannot take complete or update output, so streaming results are written
-by ``foreachBatch`` into an epoch table: each micro-batch goes to its own folder and is then
-committed by a marker. A batch that Spark re-runs after a failure finds its marker and is not
-written again, and readers see only committed batches, so the table holds every batch exactly
-once. Complete mode reads the latest batch, update mode the latest row per key, and append mode
-all batches.
+"""Table sinks for ``foreachBatch`` and the console sink.
+
+Spark's Parquet sink cannot take complete or update output, so streaming results are written by
+``foreachBatch``, each micro-batch to a folder named by its number. Spark's writer commits the folder.
+A batch that runs again after a failure finds it finished, or writes it anew, so the table holds
+every batch once. Complete mode reads the latest batch, update mode the latest row per key, and
+append mode all batches.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -23,57 +20,60 @@ from tripflow.sources import fs
 
 
 class EpochTable:
-    """Micro-batch outputs kept as ``{path}/epoch=N/attempt=…`` with commit markers."""
+    """Micro-batch outputs kept as Parquet under ``{path}/epoch=N``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def epochs(self) -> list[int]:
-        """Committed epochs, in order (a listing of marker names; no file is read)."""
-        names = fs.list_names(self.spark, f"{self.path}/_commits")
-        return sorted(int(n) for n in names if not n.endswith(".tmp"))
+    def folder(self, epoch: int) -> str:
+        return f"{self.path}/epoch={epoch}"
 
-    def _commit(self, epoch: int) -> dict:
-        return json.loads(fs.read_text(self.spark, f"{self.path}/_commits/{epoch:012d}"))
+    def finished(self, epoch: int) -> bool:
+        return fs.exists(self.spark, f"{self.folder(epoch)}/_SUCCESS")
 
-    def commits(self) -> dict[int, dict]:
-        names = {f"{e:012d}": e for e in self.epochs()}
-        texts = fs.read_markers(self.spark, f"{self.path}/_commits", list(names))
-        return {names[n]: json.loads(t) for n, t in texts.items()}
+    def epochs(self) -> list[int]:
+        """The finished epochs, in order. Only the last ones can be unfinished."""
+        names = fs.list_names(self.spark, self.path)
+        found = sorted(int(n.removeprefix("epoch=")) for n in names if n.startswith("epoch="))
+        while found and not self.finished(found[-1]):
+            found.pop()
+        return found
 
     def write(self, batch: DataFrame, epoch: int) -> bool:
-        """Write one micro-batch unless its epoch is committed; True if written now."""
-        marker = f"{self.path}/_commits/{epoch:012d}"
-        if fs.exists(self.spark, marker):
-            return False
-        attempt = f"{self.path}/epoch={epoch:012d}/attempt={uuid.uuid4().hex}"
-        batch.write.parquet(attempt)
+        """Write one micro-batch unless its epoch is finished; True if written now."""
         if self.schema is None:
             self.schema = batch.schema
-        return fs.write_text(self.spark, marker, json.dumps({"epoch": epoch, "path": attempt}))
+        if self.finished(epoch):
+            return False
+        batch.write.mode("overwrite").parquet(self.folder(epoch))
+        return True
+
+    def read(self, epoch: int) -> DataFrame:
+        """The rows of one finished epoch."""
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reader.parquet(self.folder(epoch))
 
     def _empty(self) -> DataFrame:
         if self.schema is None:
-            raise ValueError(f"no committed batch in {self.path} and no schema given")
+            raise ValueError(f"no finished batch in {self.path} and no schema given")
         return self.spark.createDataFrame([], self.schema)
 
     def latest(self) -> DataFrame:
-        """The last committed batch: the whole result table of a complete-mode query."""
+        """The last finished batch: the whole result table of a complete-mode query."""
         epochs = self.epochs()
-        if not epochs:
-            return self._empty()
-        return self._read([self._commit(epochs[-1])["path"]])
+        return self.read(epochs[-1]) if epochs else self._empty()
 
     def all(self, with_epoch: bool = False) -> DataFrame:
-        """Every committed batch, optionally with its ``epoch``."""
-        commits = self.commits()
-        if not commits:
-            df = self._empty()
-            return df.withColumn("epoch", F.lit(None).cast("long")) if with_epoch else df
-        df = self._read([c["path"] for _, c in sorted(commits.items())], with_epoch)
-        return df
+        """Every finished batch, optionally with its ``epoch``."""
+        epochs = self.epochs()
+        if not epochs:
+            df = self._empty().withColumn("epoch", F.lit(None).cast("long"))
+        else:
+            reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+            df = reader.parquet(self.path).where(F.col("epoch") <= epochs[-1]).withColumn("epoch", F.col("epoch").cast("long"))
+        return df if with_epoch else df.drop("epoch")
 
     def latest_per_key(self, keys: Sequence[str]) -> DataFrame:
         """For update-mode output: each key's row from the last batch that emitted it."""
@@ -82,17 +82,6 @@ class EpochTable:
         last = F.max_by(F.struct(*values), "epoch")
         return df.groupBy(*keys).agg(last.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
-    def _read(self, paths: list[str], with_epoch: bool = False) -> DataFrame:
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        df = reader.parquet(*paths)
-        if with_epoch:
-            df = df.withColumn(
-                "epoch", F.regexp_extract(F.col("_metadata.file_path"), r"epoch=([0-9]+)", 1).cast("long")
-            )
-        return df
-
 
 def to_console(df: DataFrame, output_mode: str = "complete", processing_time: str = "1 second", rows: int = 20,
                available_now: bool = False, name: str | None = None, checkpoint: str | None = None):
