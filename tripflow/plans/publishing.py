@@ -208,7 +208,7 @@ def ride_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, spread(read_table(spark, data_dir, LINES)), _registry(spark, data_dir), topic,
         quarantine_path=f"{out}/quarantine", on_error="reject",
     )
-    return topic.read()
+    return topic.all()
 
 
 def results_of(rides: DataFrame) -> dict[str, DataFrame]:

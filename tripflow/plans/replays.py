@@ -40,17 +40,17 @@ FROM placed WHERE ws + INTERVAL 30 MINUTE <= mark GROUP BY ws
 
 def sound_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrived rides with a drop-off that isn't later than their arrival, as a faulty clock gives."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{ARRIVALS}.parquet").where(F.col(DROPOFF) <= F.col("arrived_at"))
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{ARRIVALS}.parquet").where(F.col(DROPOFF) <= F.col("arrived_at")).select("batch", *RIDE_COLUMNS)
 
 
 def replay(arrivals: DataFrame, folder: str, start: Callable[[DataFrame], object]) -> None:
-    """Stream ``arrivals`` with one trigger for each value of ``batch``, ascending.
+    """Stream ``arrivals`` (batch and any other columns) with one trigger for each value of ``batch``, ascending.
 
     Each batch lands whole in ``folder`` before ``start`` runs its query over what is new there. The
     query goes on from its checkpoint every time, as after a restart.
     """
     spark = arrivals.sparkSession
-    rides = arrivals.select("batch", *RIDE_COLUMNS)
+    rides = arrivals
     for (batch,) in rides.select("batch").distinct().orderBy("batch").collect():
         rides.where(F.col("batch") == batch).drop("batch").write.parquet(f"{folder}/batch-{batch}")
         source = spark.readStream.schema(rides.drop("batch").schema).parquet(f"{folder}/batch-*")

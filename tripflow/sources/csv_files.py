@@ -2,7 +2,8 @@
 
 Line numbers need each file's lines in order, so each export file is read whole by one task
 (files are bounded exports of a few thousand lines) and split into numbered lines there. Many
-files spread over many tasks; nothing goes through the driver.
+files spread over many tasks; nothing goes through the driver. Files too large for that are read with
+``read_pieces``.
 """
 
 from __future__ import annotations
@@ -21,6 +22,18 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     return _numbered(spark.read.text(path, wholetext=True))
 
 
+def read_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the text files under ``path``, which Spark may read in pieces: line, path, piece, place.
+
+    ``piece`` is where the line's piece of the file begins. ``place`` ascends by one from line to line
+    of a piece.
+    """
+    return spark.read.text(path).select(
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+
+
 def stream_export_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New CSV export files under ``path`` as a stream of numbered lines."""
     reader = spark.readStream
