@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-_SPAN = 1 << 20  # bytes hashed at a time, so that memory does not grow with the text
+_SPAN = 1 << 18  # bytes handled at a time, so that memory does not grow with the text; workers keep some of what they once took
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -52,7 +52,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches in slices of about a million bytes of text, which bounds what a task holds."""
+    """The batches in slices of about _SPAN bytes of text, which bounds what a task holds."""
     for batch in batches:
         _, bounds = text_bytes(batch.column(column))
         at = 0
@@ -60,6 +60,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + _SPAN, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+    pa.default_memory_pool().release_unused()  # a worker may idle for long after its task
 
 
 def word_hashes(
