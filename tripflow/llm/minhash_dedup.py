@@ -12,16 +12,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.common import components, in_blocks, meeting, saved, spanning_links, table
+from tripflow.llm.common import components, meeting, saved, spanning_links, table
 from tripflow.llm.shingles import shingle_sets, slices
 
 SKETCH = 64  # values kept of each document
 LISTED = 10  # of these, the smallest that get an inverted list: two documents of similarity s share none with probability (1 - s) ** 10
 BLOCK_SHINGLES = 1_000_000  # shingles compared in one task
 BLOCK_SKETCHES = 2_000  # sketches compared in one task
+BLOCK = ["cluster", "low", "high"]  # what names a block
 NONE = np.uint64(2**64 - 1)
 
 
@@ -99,6 +100,46 @@ def _similar_sets(width: int, percent: int):
     return find
 
 
+def _numbers(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+
+
+def with_pivots(members: DataFrame) -> DataFrame:
+    """Deal each member (doc) of a cluster to one of its ``blocks``, and the cluster's ``pivot`` to all.
+
+    Near copies link with the pivot wherever they lie, so that a group of any size is mostly
+    joined up by reading each of its texts once.
+    """
+    own = F.pmod(F.xxhash64("doc"), F.col("blocks"))
+    return members.where("doc <> pivot").select("cluster", F.lit(0).cast("long").alias("low"), own.alias("high"), "doc").union(
+        members.where("doc = pivot").select("cluster", F.lit(0).cast("long"), _numbers(F.col("blocks")), "doc")
+    )
+
+
+def with_strays(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Deal out the clusters of several blocks that fall apart into several ``groups`` (node, component).
+
+    Strays are the members outside the largest group. Each meets every other member of its cluster
+    in some block; members of the largest group need not meet again.
+    """
+    grouped = members.where("blocks > 1").join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
+        "component", F.coalesce("component", "doc")
+    )
+    core = grouped.groupBy("cluster", "component").count().groupBy("cluster").agg(F.max_by("component", F.struct("count", "component")).alias("core"))
+    grouped = saved(grouped.join(core, "cluster"))
+    strays = grouped.where("component <> core")
+    rows = strays.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("stray_blocks"))
+    own, stray = F.pmod(F.xxhash64("doc"), F.col("blocks")), F.pmod(F.xxhash64("doc"), F.col("stray_blocks"))
+    strays, others = strays.join(rows, "cluster"), grouped.where("component = core").join(rows, "cluster")
+    # Rows of the grid are blocks of strays; its columns are blocks of the others, then those of strays.
+    return (
+        others.select("cluster", _numbers(F.col("stray_blocks")).alias("low"), own.alias("high"), "doc")
+        .union(strays.select("cluster", stray, _numbers(F.col("blocks") + F.col("stray_blocks")), "doc"))
+        .union(strays.select("cluster", _numbers(F.col("stray_blocks")), F.col("blocks") + stray, "doc"))
+        .distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group the documents of ``docs`` (doc_id, text) whose word shingles overlap.
 
@@ -124,10 +165,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     kind = f"a {dict(texts.dtypes)['doc']}, b {dict(texts.dtypes)['doc']}"
     clusters = components(met.groupBy("value", "low", "high").applyInArrow(_similar_sketches(percent / 100), kind))
 
-    members = saved(clusters.select(F.col("node").alias("doc"), F.col("component").alias("cluster")).join(texts.select("doc", "n_shingles"), "doc"))
-    sizes = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    whole = docs.select(F.col("doc_id").alias("doc"), "text").join(in_blocks(members, "cluster", sizes), "doc")
-    links = whole.select("cluster", "low", "high", "doc", "text").groupBy("cluster", "low", "high").applyInArrow(_similar_sets(width, percent), kind)
+    members = clusters.select(F.col("node").alias("doc"), F.col("component").alias("cluster")).join(texts.select("doc", "n_shingles"), "doc")
+    sizes = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"), F.min("doc").alias("pivot"))
+    members = saved(members.join(sizes, "cluster"))
+
+    def confirmed(dealt: DataFrame) -> DataFrame:
+        whole = docs.select(F.col("doc_id").alias("doc"), "text").join(dealt, "doc")
+        return whole.select(*BLOCK, "doc", "text").groupBy(*BLOCK).applyInArrow(_similar_sets(width, percent), kind)
+
+    links = saved(confirmed(with_pivots(members)))
+    if not members.where("blocks > 1").isEmpty():
+        links = links.union(confirmed(with_strays(members, components(links))))
     groups = components(links)
 
     grouped = texts.join(groups, texts["doc"] == groups["node"], "left").select(*same, F.coalesce("component", "doc").alias("component_id"))
