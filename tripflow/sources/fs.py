@@ -29,3 +29,13 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def rename_endings(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files in ``folder`` whose names end in ``old`` the ending ``new`` instead."""
+    for name in list_names(spark, folder):
+        if name.endswith(old) and not name.startswith((".", "_")):
+            fs, source = _fs(spark, f"{folder}/{name}")
+            target = _fs(spark, f"{folder}/{name.removesuffix(old)}{new}")[1]
+            if not fs.rename(source, target):
+                raise OSError(f"cannot rename {source} to {target}")
