@@ -1,7 +1,8 @@
 """Web archives: pages written as WARC records, and records put together again from segments.
 
-Large records are split into segments, as the WARC standard lays down. The archives are gzipped
-files that Spark's own writer commits, so that a lost task leaves nothing behind.
+Large records are split into segments, as the WARC standard lays down. Each record is compressed
+by itself, so that readers can start at any of them. Spark's own writer commits the files, so that
+a lost task leaves nothing behind.
 """
 
 from __future__ import annotations
@@ -18,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.common import saved, shared_path, table
+from tripflow.sources.fs import rename_endings
 
 SEGMENT = 32 << 10  # bytes of a record's block from which it is split
 CHUNK = 8 << 10  # bytes of an HTTP chunk
 FILE_RECORDS = 2_000  # pages in a file, which one task reads as a whole
 KNOWN = 200_000  # repeated pages that are sent to every task; more are joined
-END = "\r\n\r\n"  # after every record
+END = b"\r\n\r\n"  # after every record
 
 RECORD = "record_id string, type string, refers_to string, digest string, origin_id string, number int, total_length long, block binary"
 
@@ -84,6 +86,15 @@ def page_records(page_id: int | None, url: str | None, payload: bytes, digest: s
         yield record(more, block[at : at + SEGMENT])
 
 
+def compressed(record: bytes) -> bytes:
+    """The record as a gzip member of its own, which ends in a zero byte.
+
+    A member ends in its length, whose last byte is 0 below 16 MB. An empty member follows a longer one.
+    """
+    member = gzip.compress(record + END, 6, mtime=0)
+    return member if not member[-1] else member + gzip.compress(b"", mtime=0)
+
+
 def _digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         payloads = [(html.as_py() or "").encode() for html in batch.column("html")]
@@ -93,7 +104,7 @@ def _digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def write_archives(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00Z") -> None:
-    """Write ``pages`` (page_id, url, html) to WARC files in the new folder ``path``.
+    """Write ``pages`` (page_id, url, html) to ``.warc.gz`` files in the new folder ``path``.
 
     Of pages with equal payloads the one with the smallest page_id is a response and the others
     revisit it. Null html is an empty payload. Each page_id should stand for one page; rows that
@@ -110,12 +121,15 @@ def write_archives(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00
                 found = []
                 for row in batch.slice(at, 200).to_pylist():
                     payload = (row["html"] or "").encode()
-                    found += page_records(row["page_id"], row["url"], payload, payload_digest(payload), row["first"], date)
+                    own = page_records(row["page_id"], row["url"], payload, payload_digest(payload), row["first"], date)
+                    found += [compressed(r)[:-1] for r in own]
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["record"])
 
     written = pages.select("page_id", "url", "html").join(repeated, "page_id", "left").mapInArrow(records, "record binary")
-    options = {"compression": "gzip", "lineSep": END, "maxRecordsPerFile": FILE_RECORDS}
+    # Spark ends each value with the separator, here the zero byte that every member ends in.
+    options = {"lineSep": "\0", "maxRecordsPerFile": FILE_RECORDS}
     written.select(F.col("record").cast("string")).write.options(**options).text(path)
+    rename_endings(written.sparkSession, path, ".txt", ".warc.gz")
 
 
 def parse_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -134,43 +148,42 @@ def parse_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         yield fields, block
 
 
-def _read(segmented: bool):
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [c.split()[0] for c in RECORD.split(", ")]
-        types = [pa.string()] * 5 + [pa.int32(), pa.int64(), pa.binary()]
-        for batch in batches:
-            rows: list[tuple] = []
-            for content in batch.column("content"):
-                for fields, block in parse_records(content.as_py()):
-                    if ("warc-segment-number" in fields) == segmented:
-                        number, total = fields.get("warc-segment-number"), fields.get("warc-segment-total-length")
-                        own = fields["warc-record-id"]
-                        rows.append((
-                            own, fields["warc-type"], fields.get("warc-refers-to"), fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
-                            fields.get("warc-segment-origin-id", own), int(number) if number else None, int(total) if total else None, block,
-                        ))
-                    if len(rows) == 500:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-                        rows = []
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-
-    return read
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = [c.split()[0] for c in RECORD.split(", ")]
+    types = [pa.string()] * 5 + [pa.int32(), pa.int64(), pa.binary()]
+    for batch in batches:
+        rows: list[tuple] = []
+        for content in batch.column("content"):
+            for fields, block in parse_records(content.as_py()):
+                number, total = fields.get("warc-segment-number"), fields.get("warc-segment-total-length")
+                own = fields["warc-record-id"]
+                rows.append((
+                    own, fields["warc-type"], fields.get("warc-refers-to"), fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
+                    fields.get("warc-segment-origin-id", own), int(number) if number else None, int(total) if total else None, block,
+                ))
+                if len(rows) == 500:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+                    rows = []
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of the WARC files in ``path``: record_id, type, refers_to, digest, block, complete.
 
     Segments are grouped by the record that they continue and joined in order. ``complete`` is
-    false if segments are missing or their total length is not the one given.
+    false if segments are missing or their total length is not the one given. The files are
+    unpacked once, to a table in the shared folder.
     """
-    files = spark.read.format("binaryFile").load(path).select("content")
+    unpacked = shared_path(spark, "warc-records")
+    spark.read.format("binaryFile").load(path).select("content").mapInArrow(_records, RECORD).write.parquet(unpacked)
+    records = spark.read.schema(RECORD).parquet(unpacked)
     columns = ["record_id", "type", "refers_to", "digest", "block"]
-    whole = files.mapInArrow(_read(False), RECORD).select(*columns, F.lit(True).alias("complete"))
+    whole = records.where("number is null").select(*columns, F.lit(True).alias("complete"))
     parts = F.array_sort(F.collect_list(F.struct("number", "block")))
     first = lambda column: F.max(F.when(F.col("number") == 1, F.col(column))).alias(column)
     joined = (
-        files.mapInArrow(_read(True), RECORD).groupBy("origin_id")
+        records.where("number is not null").groupBy("origin_id")
         .agg(first("type"), first("refers_to"), first("digest"), F.max("total_length").alias("total"), F.max("number").alias("last"), parts.alias("parts"))
         .withColumn("block", F.aggregate("parts", F.lit(b""), lambda whole, part: F.concat(whole, part["block"])))
         .select(
