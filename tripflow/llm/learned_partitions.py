@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +21,8 @@ from tripflow.llm.common import saved, table
 from tripflow.llm.vectors import matrix, usable
 
 SAMPLE = 8_192  # vectors that the index is fitted on
-PARTS = 32
-BLOCK = 4_000  # vectors of an average part compared in one task
+PARTS = 32  # at least; larger tables have more
+BLOCK = 4_000  # vectors of a part, and queries, compared in one task
 
 
 @dataclass
@@ -136,14 +137,21 @@ def fit_partitions(x: np.ndarray, parts: int = PARTS, recall: float = 0.97, want
     return model
 
 
-def _filed(model: Partitions, count: int):
-    """Adds ``part``: each row once for each of its ``count`` most probable parts."""
+def _filed(model: Partitions, length: int, count: int):
+    """Adds ``part``: each row once for each of its ``count`` most probable parts.
+
+    Vectors that don't have the ``length`` of the model lie in a part for their own length.
+    """
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = model.ranked(matrix(batch.column("embedding")), count)
-            rows = batch.take(pa.array(np.repeat(np.arange(len(batch)), count)))
-            yield rows.append_column("part", pa.array(parts.ravel().astype(np.int32)))
+            sizes = pc.list_value_length(batch.column("embedding")).to_numpy(zero_copy_only=False)
+            known, others = np.flatnonzero(sizes == length), np.flatnonzero(sizes != length)
+            parts = np.empty(0, np.int64)
+            if len(known):
+                parts = model.ranked(matrix(batch.column("embedding").take(pa.array(known))), count).ravel()
+            rows = batch.take(pa.array(np.concatenate([np.repeat(known, count), others])))
+            yield rows.append_column("part", pa.array(np.concatenate([parts, -sizes[others]]).astype(np.int32)))
 
     return file
 
@@ -171,15 +179,17 @@ def _best(count: int):
     return rank
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, parts: int = PARTS, recall: float = 0.95) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, parts: int | None = None, recall: float = 0.95) -> DataFrame:
     """The ``count`` vectors with the largest inner product with each query that the index finds.
 
     Both tables hold vec_id (long) and embedding. Returns query_id, rank (from 1), vec_id and
     score, the inner product in double precision; ties go to the smaller vec_id, and a query never
     finds its own id. Vectors that are null, empty, zero or hold null or non-finite components take
-    no part, nor do vectors of another length than most. Equal vectors are compared once, and
-    only those of their ids that can be among the nearest are kept. A query looks through as many
-    parts as a held-back part of the fitting sample needs to find ``recall`` of its neighbours.
+    no part. Vectors are compared with those of their own length: the most common length has the
+    learned parts, each other one a part of its own. Equal vectors are compared once, and only those
+    of their ids that can be among the nearest are kept. A query looks through as many parts as a
+    held-back part of the fitting sample needs to find ``recall`` of its neighbours. The number of
+    ``parts`` grows with the square root of the table unless given, as far as the sample fills them.
     """
     vectors, queries = (df.where(usable(F.col("embedding"))).select(F.col("vec_id").cast("long"), "embedding").distinct() for df in (vectors, queries))
     same = Window.partitionBy("embedding").orderBy("vec_id")
@@ -187,7 +197,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, parts: int
         vectors.withColumn("n", F.row_number().over(same)).where(F.col("n") <= count + 1)
         .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
     )
-    sample = rows.orderBy(F.xxhash64(F.col("ids")[0]), F.col("ids")[0]).select("embedding").limit(SAMPLE).toArrow()["embedding"].to_pylist()
+    total = rows.count()
+    parts = parts or max(PARTS, 1 << int(total**0.5 / 8).bit_length())
+    # Rows are picked where they lie, a few more than wanted, so that the sort meets no more than these.
+    picked = F.pmod(F.xxhash64(F.col("ids")[0], F.lit(3)), F.lit(1 << 30)) <= (1 << 30) * min(1.0, 1.2 * SAMPLE / max(total, 1))
+    first = F.xxhash64(F.col("ids")[0])
+    sample = rows.where(picked).orderBy(first, F.col("ids")[0]).select("embedding").limit(SAMPLE).toArrow()["embedding"].to_pylist()
     lengths = [len(v) for v in sample]
     length = max(sorted(set(lengths)), key=lengths.count, default=1)
     sample = np.array([v for v in sample if len(v) == length], float).reshape(-1, length)
@@ -195,19 +210,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, parts: int
         parts //= 2
     model = fit_partitions(sample, parts, recall, count) if parts > 1 else Partitions(1.0, [np.zeros((length, 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1)], 1)
 
-    rows, queries = (df.where(F.size("embedding") == length) for df in (rows, queries))
-    row_blocks = rows.count() // (parts * BLOCK) + 1
-    query_blocks = queries.count() * model.probes // (parts * BLOCK) + 1
     vector = dict(rows.dtypes)["embedding"]
-    filed = rows.mapInArrow(_filed(model, 1), f"embedding {vector}, ids array<long>, part int").select(
-        "*", F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(row_blocks)).alias("row_block"),
-        F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"),
-    )
+    filed = rows.mapInArrow(_filed(model, length, 1), f"embedding {vector}, ids array<long>, part int")
     asked = queries.select(F.col("vec_id").alias("query_id"), "embedding").mapInArrow(
-        _filed(model, model.probes), f"query_id long, embedding {dict(queries.dtypes)['embedding']}, part int"
-    ).select(
-        "*", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).cast("int").alias("query_block"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(row_blocks - 1).cast("long"))).alias("row_block"),
+        _filed(model, length, model.probes), f"query_id long, embedding {dict(queries.dtypes)['embedding']}, part int"
+    )
+    # A row for each part: into how many blocks its vectors and its queries are split.
+    blocks = lambda df, name: df.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).alias(name))
+    sizes = F.broadcast(saved(blocks(filed, "row_blocks").join(blocks(asked, "query_blocks"), "part")))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    filed = filed.join(sizes, "part").select(
+        "part", "embedding", "ids", F.pmod(F.xxhash64(F.col("ids")[0]), F.col("row_blocks")).alias("row_block"), every("query_blocks").alias("query_block")
+    )
+    asked = asked.join(sizes, "part").select(
+        "part", "embedding", "query_id", F.pmod(F.xxhash64("query_id"), F.col("query_blocks")).alias("query_block"), every("row_blocks").alias("row_block")
     )
     keys = ["part", "row_block", "query_block"]
     found = asked.groupBy(*keys).cogroup(filed.groupBy(*keys)).applyInArrow(_best(count), "query_id long, vec_id long, score double")
