@@ -1,8 +1,8 @@
 """Near-duplicate documents by bottom-k sketches of their word shingles.
 
 One hash function orders all shingles. A document's sketch is its smallest values. Documents
-that share one of their very smallest values meet in that value's inverted list; the smallest
-values of the union of two sketches estimate their similarity; and what passes is confirmed on
+that share one of their very smallest values meet in that value's inverted list, rare values
+first; the smallest values of the union of two sketches estimate their similarity; and what passes is confirmed on
 the full shingle sets. Only links that connect documents leave a task, never all pairs of a group.
 """
 
@@ -19,7 +19,9 @@ from tripflow.llm.common import components, meeting, saved, spanning_links, tabl
 from tripflow.llm.shingles import shingle_sets, slices
 
 SKETCH = 64  # values kept of each document
-LISTED = 10  # of these, the smallest that get an inverted list: two documents of similarity s share none with probability (1 - s) ** 10
+HEAD = 24  # of these, the smallest; two documents with a similarity of 0.8 share fewer than 9 of them about once in a million times
+LISTED = 16  # of the head, how many get an inverted list: heads that share 9 values share one of any 16 picked in the same order
+COMMON = 1_000  # heads that hold a value before it counts as common and is listed last
 BLOCK_SHINGLES = 1_000_000  # shingles compared in one task
 BLOCK_SKETCHES = 2_000  # sketches compared in one task
 BLOCK = ["cluster", "low", "high"]  # what names a block
@@ -100,6 +102,22 @@ def _similar_sets(width: int, percent: int):
     return find
 
 
+def listed_values(texts: DataFrame) -> DataFrame:
+    """The values of each text (doc, sketch) that get an inverted list: doc, value.
+
+    Passages that very many documents share would give lists as long as the table, of documents
+    that have little else in common. So common values come last in the order in which all texts
+    pick theirs, and only a text made up of them to more than a third lists any.
+    """
+    heads = texts.select("doc", F.slice("sketch", 1, HEAD).alias("head"))
+    values = heads.select("doc", F.explode("head").alias("value"))
+    common = values.groupBy("value").count().where(F.col("count") > COMMON).select("value")
+    held = values.join(common, "value").groupBy("doc").agg(F.collect_list("value").alias("common"))
+    last = F.coalesce("common", F.array().cast("array<long>"))
+    ordered = F.concat(F.array_except("head", last), F.array_intersect("head", last))
+    return heads.join(held, "doc", "left").select("doc", F.explode(F.slice(ordered, 1, LISTED)).alias("value"))
+
+
 def _numbers(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
 
@@ -160,8 +178,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         F.min("doc_id").alias("doc"), F.first("sketch").alias("sketch")
     )
     texts = saved(texts)
-    listed = texts.select("doc", F.explode(F.slice("sketch", 1, LISTED)).alias("value"))
-    met = meeting(listed, BLOCK_SKETCHES).join(texts.drop("total", "parity"), "doc")
+    met = meeting(saved(listed_values(texts)), BLOCK_SKETCHES).join(texts.drop("total", "parity"), "doc")
     kind = f"a {dict(texts.dtypes)['doc']}, b {dict(texts.dtypes)['doc']}"
     clusters = components(met.groupBy("value", "low", "high").applyInArrow(_similar_sketches(percent / 100), kind))
 
