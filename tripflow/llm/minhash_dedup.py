@@ -1,9 +1,9 @@
 """Near-duplicate documents by bottom-k sketches of their word shingles.
 
 One hash function orders all shingles. A document's sketch is its smallest values. Documents
-that share one of their very smallest values meet in that value's inverted list, rare values
-first; the smallest values of the union of two sketches estimate their similarity; and what passes is confirmed on
-the full shingle sets. Only links that connect documents leave a task, never all pairs of a group.
+that share one of their very smallest values meet in that value's inverted list, where the
+smallest values of the union of two sketches estimate their similarity; and what passes is
+confirmed on the full shingle sets. Only links that connect documents leave a task, never all pairs of a group.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.llm.common import components, meeting, saved, spanning_links, table
+from tripflow.llm.common import components, meeting, saved, spanning_links, table, whole_groups
 from tripflow.llm.shingles import shingle_sets, slices
 
 SKETCH = 64  # values kept of each document
@@ -24,7 +24,9 @@ LISTED = 16  # of the head, how many get an inverted list: heads that share 9 va
 COMMON = 1_000  # heads that hold a value before it counts as common and is listed last
 BLOCK_SHINGLES = 1_000_000  # shingles compared in one task
 BLOCK_SKETCHES = 2_000  # sketches compared in one task
-BLOCK = ["cluster", "low", "high"]  # what names a block
+SMALL = 8  # sketches of a list that are compared together with other lists
+LIST = ["value", "low", "high"]  # what names a block of an inverted list
+BLOCK = ["cluster", "low", "high"]  # what names a block of a cluster
 NONE = np.uint64(2**64 - 1)
 
 
@@ -47,35 +49,50 @@ def _sketches(width: int):
     return sketch
 
 
-def union_estimate(one: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Estimated similarity of a sketch and each row of ``others``; rows ascend and end in NONE.
+def union_estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Estimated similarity of the sketches in each row of ``a`` and ``b``, which end in NONE.
 
     Of the smallest values of the two sketches' union, the share that lies in both.
     """
-    at = np.minimum(np.searchsorted(one, others), len(one) - 1)
-    common = (one[at] == others) & (others != NONE)
-    before = np.cumsum(common, axis=1) - common
-    rank = np.arange(others.shape[1]) + at - before
-    union = (one != NONE).sum() + (others != NONE).sum(axis=1) - common.sum(axis=1)
-    return (common & (rank < len(one))).sum(axis=1) / np.minimum(union, len(one))
+    both = np.sort(np.concatenate([a, b], axis=1), axis=1)
+    common = (both[:, 1:] == both[:, :-1]) & (both[:, 1:] != NONE)
+    rank = np.arange(common.shape[1]) - (np.cumsum(common, axis=1) - common)
+    union = (both != NONE).sum(axis=1) - common.sum(axis=1)
+    return (common & (rank < a.shape[1])).sum(axis=1) / np.clip(union, 1, a.shape[1])
+
+
+def _padded(sketches: pa.ChunkedArray) -> np.ndarray:
+    lists = sketches.combine_chunks()
+    values = np.full((len(lists), SKETCH), NONE)
+    values[np.arange(SKETCH) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy().view(np.uint64)
+    return values
 
 
 def _similar_sketches(similarity: float):
+    """Links that connect the sketches of each list, from rows sorted by list."""
     # Five standard deviations below the wanted similarity, so that the estimate loses no link.
     least = similarity - 5 * (similarity * (1 - similarity) / SKETCH) ** 0.5
 
-    def find(group: pa.Table) -> pa.Table:
-        ids, sizes = group["doc"].to_numpy(), group["n_shingles"].to_numpy()
-        values = np.full((len(ids), SKETCH), NONE)
-        for i, sketch in enumerate(group["sketch"].to_pylist()):
-            values[i, : len(sketch)] = np.array(sketch, np.int64).view(np.uint64)
-
-        def linked(i: int, others: np.ndarray) -> np.ndarray:
-            hit = np.minimum(sizes[i], sizes[others]) >= similarity * np.maximum(sizes[i], sizes[others])
-            hit[hit] = union_estimate(values[i], values[others[hit]]) >= least
-            return hit
-
-        return spanning_links(ids, linked)
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for met, starts in whole_groups(batches, *LIST):
+            ids, sizes, values = met["doc"].to_numpy(), met["n_shingles"].to_numpy(), _padded(met["sketch"])
+            lengths = np.diff(np.append(starts, len(met)))
+            group = np.repeat(np.arange(len(lengths)), lengths)
+
+            def linked(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+                hit = np.minimum(sizes[a], sizes[b]) >= similarity * np.maximum(sizes[a], sizes[b])
+                hit[hit] = union_estimate(values[a[hit]], values[b[hit]]) >= least
+                return hit
+
+            small = np.flatnonzero(lengths[group] <= SMALL)
+            for step in range(1, SMALL):
+                a, b = small[:-step], small[step:]
+                a, b = a[group[a] == group[b]], b[group[a] == group[b]]
+                hit = linked(a, b)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[a[hit]]), pa.array(ids[b[hit]])], ["a", "b"])
+            for i in np.flatnonzero(lengths > SMALL):
+                at = np.arange(starts[i], starts[i] + lengths[i])
+                yield from spanning_links(ids[at], lambda i, others: linked(np.full(len(others), at[i]), at[others])).to_batches()
 
     return find
 
@@ -178,9 +195,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         F.min("doc_id").alias("doc"), F.first("sketch").alias("sketch")
     )
     texts = saved(texts)
-    met = meeting(saved(listed_values(texts)), BLOCK_SKETCHES).join(texts.drop("total", "parity"), "doc")
+    met = meeting(saved(listed_values(texts)), BLOCK_SKETCHES).join(texts.drop("total", "parity"), "doc").repartition(*LIST).sortWithinPartitions(*LIST)
     kind = f"a {dict(texts.dtypes)['doc']}, b {dict(texts.dtypes)['doc']}"
-    clusters = components(met.groupBy("value", "low", "high").applyInArrow(_similar_sketches(percent / 100), kind))
+    clusters = components(met.mapInArrow(_similar_sketches(percent / 100), kind))
 
     members = clusters.select(F.col("node").alias("doc"), F.col("component").alias("cluster")).join(texts.select("doc", "n_shingles"), "doc")
     sizes = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"), F.min("doc").alias("pivot"))
