@@ -228,5 +228,6 @@ def test_tokens_are_those_of_the_tokenizers_library(spark):
     expected = [e.ids for e in tokenizers.Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
     automaton = bpe_automaton.compile_automaton(path)
     rows = sorted(bpe_automaton.decode(bpe_automaton.encode(_docs(spark, [*texts, None]), automaton), automaton).collect())
+    assert rows == sorted(bpe_automaton.round_trip(_docs(spark, [*texts, None]), automaton).collect())
     assert [r.tokens for r in rows] == [*expected, []]
     assert [r.text for r in rows] == [*texts, ""]

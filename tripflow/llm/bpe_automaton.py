@@ -193,9 +193,7 @@ def compile_automaton(path: str) -> Automaton:
     return automaton
 
 
-def encode(docs: DataFrame, automaton: Automaton) -> DataFrame:
-    """``docs`` (doc_id, text) as doc_id and tokens (array of ids). Null texts count as empty."""
-
+def _encoded(automaton: Automaton):
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             ids = [automaton.encode(text.as_py() or "") for text in batch.column("text")]
@@ -203,21 +201,36 @@ def encode(docs: DataFrame, automaton: Automaton) -> DataFrame:
             lists = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "tokens"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {kind}, tokens array<int>")
+    return encoded
 
 
-def decode(encoded: DataFrame, automaton: Automaton) -> DataFrame:
-    """Add ``text``, spelled by ``tokens``, to doc_id and tokens; null tokens give a null text."""
-    labels = automaton.labels  # all that decoding tasks need to hold
-
+def _decoded(labels: dict[int, bytes]):
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 200) for b in batches for at in range(0, len(b), 200)):
             texts = [spelled(labels, ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in batch.column("tokens")]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
+    return decoded
+
+
+def encode(docs: DataFrame, automaton: Automaton) -> DataFrame:
+    """``docs`` (doc_id, text) as doc_id and tokens (array of ids). Null texts count as empty."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(_encoded(automaton), f"doc_id {kind}, tokens array<int>")
+
+
+def decode(encoded: DataFrame, automaton: Automaton) -> DataFrame:
+    """Add ``text``, spelled by ``tokens``, to doc_id and tokens; null tokens give a null text."""
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "tokens").mapInArrow(decoded, f"doc_id {kind}, tokens array<int>, text string")
+    labels = automaton.labels  # all that decoding tasks need to hold
+    return encoded.select("doc_id", "tokens").mapInArrow(_decoded(labels), f"doc_id {kind}, tokens array<int>, text string")
+
+
+def round_trip(docs: DataFrame, automaton: Automaton) -> DataFrame:
+    """What ``decode`` gives for ``encode(docs)``, with one Python worker for each task instead of two."""
+    encoded, decoded = _encoded(automaton), _decoded(automaton.labels)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: decoded(encoded(batches)), f"doc_id {kind}, tokens array<int>, text string")
 
 
 def byte_bpe_file() -> str:
@@ -236,4 +249,4 @@ def token_digests(encoded: DataFrame) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """All documents encoded and decoded again: how many tokens, and digests of both."""
     automaton = compile_automaton(vocabulary or byte_bpe_file())
-    return token_digests(decode(encode(table(spark, folder, "documents", "doc_id", "text"), automaton), automaton))
+    return token_digests(round_trip(table(spark, folder, "documents", "doc_id", "text"), automaton))
