@@ -38,7 +38,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document, and the text that they decode to."""
     automaton = bpe_automaton.compile_automaton(bpe_automaton.byte_bpe_file())
-    return bpe_automaton.decode(bpe_automaton.encode(docs, automaton), automaton)
+    return bpe_automaton.round_trip(docs, automaton)
 
 
 STAGES = [
